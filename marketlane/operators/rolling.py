@@ -26,8 +26,14 @@ PLAIN_NAMES = ["max_close", "min_close", "avg_close", "range_close",
 
 
 def close_stats(df: DataFrame, frame: Window, value: str = "c",
-                names: Sequence[str] = ROLLING_NAMES, with_median: bool = True) -> DataFrame:
-    """Add the eight frame statistics of ``value`` under ``names``."""
+                names: Sequence[str] = ROLLING_NAMES, with_median: bool = True,
+                median_by_sort: bool = True) -> DataFrame:
+    """Add the eight frame statistics of ``value`` under ``names``.
+
+    For short frames the median sorts the frame's values; for growing frames
+    ``median_by_sort=False`` uses the ``percentile`` aggregate, which keeps a
+    count per distinct value instead of copying the frame for every row.
+    """
     x = nan_to_null(value)
     mx, mn, avg, rng, med, std, skew, kurt = names
     out = (df.withColumn("_x", x)
@@ -35,8 +41,10 @@ def close_stats(df: DataFrame, frame: Window, value: str = "c",
              .withColumn(mn, F.min("_x").over(frame))
              .withColumn(avg, F.avg("_x").over(frame))
              .withColumn(rng, F.col(mx) - F.col(mn)))
-    if with_median:
+    if with_median and median_by_sort:
         out = out.withColumn(med, array_median(F.array_sort(F.collect_list("_x").over(frame))))
+    elif with_median:
+        out = out.withColumn(med, F.percentile("_x", 0.5).over(frame))
     else:
         out = out.withColumn(med, F.lit(None).cast("double"))
     return (out.withColumn(std, F.stddev_samp("_x").over(frame))
@@ -78,7 +86,7 @@ def expanding_close_stats(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     task; the median's cost grows with the frame and can be turned off.
     """
     w = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    return close_stats(bars, w, "c", PLAIN_NAMES, with_median=with_median)
+    return close_stats(bars, w, "c", PLAIN_NAMES, with_median=with_median, median_by_sort=False)
 
 
 def time_span_close_stats(bars: DataFrame, span_ms: int = 86_400_000,
