@@ -56,16 +56,20 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+LATEST_LOAD = ("loaded_at", "load_id", "row_index")
+
+
 def series_bars(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
-    """One bar per series and ``t``: the latest load wins.
+                block_bars: int = DEFAULT_BLOCK_BARS,
+                latest: Sequence[str] = LATEST_LOAD) -> DataFrame:
+    """One bar per series and ``t``: the row largest in ``latest`` wins (the latest load).
 
     The result keeps a ``_block`` column; windows partitioned by series and
     block downstream reuse this exchange and ordering instead of shuffling again.
     """
     df = bars.withColumn(BLOCK, bar_block(block_bars))
     w = Window.partitionBy(*keys, BLOCK).orderBy(
-        F.col("t").asc(), F.col("loaded_at").desc(), F.col("load_id").desc(), F.col("row_index").desc())
+        F.col("t").asc(), *[F.col(c).desc() for c in latest])
     return (df.withColumn("_prev_t", F.lag("t").over(w))
               .where(F.col("_prev_t").isNull() | (F.col("_prev_t") != F.col("t")))
               .drop("_prev_t"))
