@@ -9,10 +9,14 @@ skewness and kurtosis are null at zero variance (Spark's behaviour).
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlane.functions.stats import array_median
 from marketlane.functions.timefmt import epoch_to_seconds
@@ -78,26 +82,70 @@ def feature_table(bars: DataFrame, size: int = 6, keys: Sequence[str] = SERIES_K
         *ROLLING_NAMES)
 
 
+def _running_medians(values: np.ndarray) -> np.ndarray:
+    """Median of every prefix, skipping NaN, with two heaps: O(n log n)."""
+    low: list[float] = []   # max-heap of the lower half, negated
+    high: list[float] = []  # min-heap of the upper half
+    out = np.full(len(values), np.nan)
+    for i, x in enumerate(values):
+        if not np.isnan(x):
+            if low and x > -low[0]:
+                heapq.heappush(high, x)
+            else:
+                heapq.heappush(low, -x)
+            if len(low) > len(high) + 1:
+                heapq.heappush(high, -heapq.heappop(low))
+            elif len(high) > len(low):
+                heapq.heappush(low, -heapq.heappop(high))
+        if low:
+            out[i] = -low[0] if len(low) > len(high) else 0.5 * (-low[0]) + 0.5 * high[0]
+    return out
+
+
+def expanding_median(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, value: str = "c",
+                     name: str = "median_close") -> DataFrame:
+    """Running interpolated median of ``value`` per series, by ``t``; returns keys, ``t``, ``name``.
+
+    A grouped Arrow UDF per series keeps two heaps, so each bar costs
+    ``O(log n)`` instead of re-sorting its whole prefix.
+    """
+    key_fields = [f for f in bars.schema.fields if f.name in keys]
+    schema = T.StructType([*key_fields, T.StructField("t", T.LongType()), T.StructField(name, T.DoubleType())])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("t")
+        vals = pdf[value].astype("float64").to_numpy(na_value=np.nan)
+        out = pdf[[*keys, "t"]].copy()
+        out[name] = _running_medians(vals)
+        return out
+    return bars.select(*keys, "t", value).groupBy(*keys).applyInPandas(run, schema)
+
+
 def expanding_close_stats(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                           with_median: bool = True) -> DataFrame:
     """The statistics from the start of each series up to each bar.
 
-    An unbounded frame needs every earlier row, so this runs one series per
-    task; the median's cost grows with the frame and can be turned off.
+    Seven statistics are incremental window aggregates over the growing frame;
+    the median comes from ``expanding_median`` and is joined back by key.
     """
     w = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    return close_stats(bars, w, "c", PLAIN_NAMES, with_median=with_median, median_by_sort=False)
+    stats = close_stats(bars, w, "c", PLAIN_NAMES, with_median=False)
+    if not with_median:
+        return stats
+    med = expanding_median(bars, keys, "c", "_med")
+    return (stats.drop(PLAIN_NAMES[4]).join(med, [*keys, "t"])
+                 .withColumn(PLAIN_NAMES[4], F.col("_med")).drop("_med"))
 
 
 def time_span_close_stats(bars: DataFrame, span_ms: int = 86_400_000,
-                          keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+                          keys: Sequence[str] = SERIES_KEYS, block_spans: int = 16) -> DataFrame:
     """The statistics over bars with ``t`` in ``(t - span, t]``, plus ``frame_rows``.
 
-    Partitioned by series and time block of width ``span``; each bar is copied
-    into the next block when it lies within ``span`` of that block's start, so
-    every frame is complete inside one block.
+    Partitioned by series and time block of ``block_spans`` spans; each bar is
+    copied into the next block when it lies within ``span`` of that block's
+    start, so every frame is complete inside one block.
     """
-    width = F.lit(span_ms)
+    width = F.lit(span_ms * block_spans)
     blk = F.floor(F.col("t") / width).cast("bigint")
     own = bars.drop("_block").withColumn("_block", blk).withColumn("_halo", F.lit(False))
     nxt = (own.where(F.col("t") > (F.col("_block") + 1) * width - span_ms)

@@ -42,7 +42,7 @@ def duck(root: str, sql: str) -> Rows:
         p = Path(root) / f"{t}.parquet"
         if p.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return _from_arrow(con.execute(sql).to_arrow_table())
+    return _from_arrow(con.sql(sql).to_arrow_table())
 
 
 def collect(df) -> Rows:
