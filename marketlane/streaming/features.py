@@ -19,6 +19,7 @@ from marketlane.operators.rolling import ROLLING_NAMES, feature_table
 from marketlane.operators.series import series_bars
 from marketlane.plans.store import overwrite_series, read_store
 from marketlane.schemas import SERIES_KEYS
+from marketlane.session import shared_root
 
 FEATURE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
 BAR_COLUMNS = ["load_id", "row_index", *SERIES_KEYS, "v", "vw", "o", "c", "h", "l", "t", "n", "loaded_at"]
@@ -26,6 +27,7 @@ BAR_COLUMNS = ["load_id", "row_index", *SERIES_KEYS, "v", "vw", "o", "c", "h", "
 
 def apply_loads(spark: SparkSession, batch: DataFrame, store_dir: str) -> None:
     """Merge one set of landed rows into the stored series bars and refresh their features."""
+    shared_root(spark)
     touched = batch.select(*SERIES_KEYS).distinct()
     stored = read_store(spark, f"{store_dir}/series_bars", batch.select(*BAR_COLUMNS).schema)
     old = stored.join(touched, SERIES_KEYS, "left_semi") if stored is not None else None
