@@ -138,7 +138,7 @@ def expanding_close_stats(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 
 def time_span_close_stats(bars: DataFrame, span_ms: int = 86_400_000,
-                          keys: Sequence[str] = SERIES_KEYS, block_spans: int = 16) -> DataFrame:
+                          keys: Sequence[str] = SERIES_KEYS, block_spans: int = 64) -> DataFrame:
     """The statistics over bars with ``t`` in ``(t - span, t]``, plus ``frame_rows``.
 
     Partitioned by series and time block of ``block_spans`` spans; each bar is
