@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+_EMPTY, _LINE_FEED = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -63,26 +64,23 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text"
-                ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut Arrow batches into blocks of ``(rows, bytes, bounds)``.
+def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut an array of texts into blocks of ``(bytes, bounds)``, in order.
 
     ``bytes`` holds the block's texts one after another, each followed by a
     line feed; text ``i`` lies at ``bounds[i]:bounds[i + 1]``. A null text counts
     as empty.
     """
-    for batch in batches:
-        texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
-        total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else []
-        start = 0
-        while start < len(texts):
-            before = total[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(total, before + BLOCK_BYTES, "right")))
-            part = pc.binary_join_element_wise(texts.slice(start, stop - start), "", "\n")
-            bounds = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + len(part) + 1]
-            data = np.frombuffer(part.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
-            yield batch.slice(start, stop - start), data, bounds - bounds[0]
-            start = stop
+    texts = pc.fill_null(texts.cast(pa.large_string()), _EMPTY)
+    total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = total[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(total, before + BLOCK_BYTES, "right")))
+        part = pc.binary_join_element_wise(texts.slice(start, stop - start), _EMPTY, _LINE_FEED)
+        bounds = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + len(part) + 1]
+        yield np.frombuffer(part.buffers()[2], np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+        start = stop
 
 
 def runs(data: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
