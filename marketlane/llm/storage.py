@@ -1,8 +1,10 @@
-"""Intermediate results on shared storage, so that lost executors cost no recomputation."""
+"""Intermediate results that lost executors can't take along, and small summaries for every task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlane.session import fresh_dir
 
@@ -15,3 +17,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class HashFilter:
+    """A bitmap of fixed size that says which 64-bit hashes may be in a set.
+
+    It rules out most other hashes before rows are shuffled. Its size is a
+    parameter, so it can be sent to every task whatever the size of the set; a
+    fuller bitmap only rules out less.
+    """
+
+    def __init__(self, hashes: DataFrame, bits: int = 26):
+        place = F.pmod(F.col(hashes.columns[0]), F.lit(1 << bits)) + 1
+        pages = (hashes.groupBy(F.bitmap_bucket_number(place).alias("page"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+        self._mask = (1 << bits) - 1
+        self._bits = np.zeros(max(1, (1 << bits) // 32768) * 4096, np.uint8)
+        for page in pages:  # pages of 4 KB, 2**bits / 8 bytes in all
+            self._bits[(page["page"] - 1) * 4096:][:4096] = np.frombuffer(page["bits"], np.uint8)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes.astype(np.int64) & self._mask
+        return (self._bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
