@@ -239,15 +239,21 @@ def _bounded_regions(members: DataFrame, percent: int, most: int) -> DataFrame:
     return members
 
 
+def row_key() -> Column:
+    """Tells rows apart that share an id; rows that repeat each other have the same."""
+    return F.xxhash64("doc_id", "text")
+
+
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, most: int = REGION_SHINGLES) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+    """``(doc_id, n_shingles, component_id, row, root)`` for every row of ``docs``.
 
     Two documents link when the shingles of ``width`` words they share are at least
     ``percent`` of all they have; ``component_id`` is the smallest id reachable by
     links. Documents without words link with nothing, nor do rows without an id,
-    whose component is null. Rows that share an id are documents of their own.
+    whose component is null. Rows that share an id are documents of their own:
+    ``row`` is their :func:`row_key`, and ``root`` tells components apart.
     """
-    sets = stored(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
+    sets = stored(docs.select("doc_id", row_key().alias("row"),
                               describe_sets(F.col("text"), width, percent).alias("s")).select("doc_id", "row", "s.*"), "sets")
     linkable = sets.where(F.col("doc_id").isNotNull() & F.col("fingerprint").isNotNull())
     together = (linkable.select("fingerprint", F.explode("parts").alias("part"))
@@ -271,7 +277,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, most: int =
         for rows in batches:
             yield pa.array(wanted.may_hold(rows.to_numpy()))
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").where(may_be_chosen("row"))
+    texts = docs.select(row_key().alias("row"), "text").where(may_be_chosen("row"))
     members = (texts.join(chosen, "row").select("region", "fingerprint", shingles("text").alias("shingles"))
                .dropDuplicates(["fingerprint"]))
     members = _bounded_regions(stored(members, "regions"), percent, most)
@@ -279,12 +285,27 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, most: int =
     links = components(found.select(F.explode(_region_links(percent, F.col("members"))).alias("l")).select("l.a", "l.b"))
 
     rooted = sets.join(links, F.col("fingerprint") == F.col("node"), "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "fingerprint").alias("root"))
+        "doc_id", "row", F.col("size").alias("n_shingles"), F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
-    return rooted.join(least, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return rooted.join(least, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"), "row", "root")
+
+
+def first_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of :func:`link_similar`, the one with the smallest id.
+
+    Rows that link with nothing all stay.
+    """
+    groups = stored(link_similar(docs, width, percent).where("component_id is not null and root is not null"), "groups")
+    first = groups.where("doc_id = component_id").groupBy("root").agg(F.min("row").alias("first"))
+    found = stored(groups.join(first, "root").groupBy(F.col("row").alias("_row"))
+                   .agg(F.max(F.col("row") != F.col("first")).alias("_later"), F.count("*").alias("_times"))
+                   .where("_later or _times > 1"), "copies")
+    repeated = found.where("not _later")
+    once = docs.join(found, row_key() == F.col("_row"), "left_anti")
+    return once.unionByName(docs.join(repeated, row_key() == F.col("_row"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return link_similar(read_table(spark, root, "documents"), width=3, percent=90)
+    return link_similar(read_table(spark, root, "documents"), width=3, percent=90).drop("row", "root")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from marketlane.llm.graphs import components
-from marketlane.llm.similarity import Region, link_similar, part_hashes, similar_documents, size_classes
+from marketlane.llm.similarity import Region, first_of_each_group, link_similar, part_hashes, similar_documents, size_classes
 
 SCHEMA = "doc_id long, text string, region long, size int"
 
@@ -60,16 +60,25 @@ def test_equals_brute_force(spark, width, percent, most):
     rows = list(enumerate(made_texts(width)))
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame([(*r, 1, 1) for r in rows], SCHEMA)
-    assert sorted(map(tuple, link_similar(docs, width, percent, most).collect())) == brute_force(rows, width, percent)
+    assert sorted(map(tuple, link_similar(docs, width, percent, most).drop("row", "root").collect())) == brute_force(rows, width, percent)
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(4, "one two three four", 1, 1)] * 2 + [(4, "x", 1, 1), (2, "X", 1, 1), (None, "x", 1, 1)], SCHEMA)
-    found = sorted(map(tuple, link_similar(docs).collect()), key=str)
+    found = sorted(map(tuple, link_similar(docs).drop("row", "root").collect()), key=str)
     assert found == [(2, 1, 2), (4, 1, 2), (4, 1, 4), (4, 1, 4), (None, 1, None)]
     assert link_similar(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(3, text), (3, text), (5, text + " more"), (3, "other words"), (7, "other words"), (8, None), (8, None), (None, text), (9, "")]
+    kept = first_of_each_group(spark.createDataFrame([(*r, 1, 1) for r in rows], SCHEMA))
+    assert kept.columns == ["doc_id", "text", "region", "size"]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(3, text), (3, "other words"), (8, None), (8, None), (None, text), (9, "")], key=str)
+
+
 def test_linked_sets_share_a_part():
     rng = np.random.default_rng(5)
     for percent in (70, 80, 90):
