@@ -139,7 +139,10 @@ def framed(df: DataFrame, compute: Callable[[DataFrame, Window], DataFrame],
     base = compute(ranked, w)
     keep = base.where(~needs_repair)
 
-    parts = [ranked.where(needs_repair).withColumn("_halo", F.lit(False))]
+    # A repaired row may look both ways, so the rows inside the block that it reaches come along.
+    reach = before + after
+    near = (F.col("_fr") <= reach) | (rr <= reach) if before and after else needs_repair
+    parts = [ranked.where(near).withColumn("_halo", ~needs_repair)]
     if before > 0:
         fwd = _neighbour_targets(counts, keys, before, forward=True)
         donors = ranked.where(rr <= before).join(fwd, part)

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlane.session import fresh_dir
 from marketlane.sources import tables
 from marketlane.streaming import features as feature_stream
+from marketlane.streaming.feed import write_feed
 
 
 def incremental_features(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the landed bar files into the feature store until caught up; return the table."""
+    """Stream the landed loads, whole and in the order they arrived, into the feature store; return the table.
+
+    With a ``work_dir`` a stopped run goes on after its last finished batch.
+    """
     base = work_dir or fresh_dir(spark, "incremental")
-    schema = tables.bars(spark, root).schema
-    q = feature_stream.start(spark, root.rstrip("/"), schema, f"{base}/store", f"{base}/checkpoint",
-                             file_glob="bars.parquet")
-    q.awaitTermination()
+    bars = tables.bars(spark, root)
+    write_feed(bars, ["loaded_at", "load_id"], f"{base}/feed")
+    feature_stream.start(spark, f"{base}/feed", bars.schema, f"{base}/store", f"{base}/checkpoint").awaitTermination()
     return feature_stream.current_features(spark, f"{base}/store")

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from marketlane.operators.rolling import ROLLING_NAMES, feature_table
 from marketlane.operators.series import series_bars
 from marketlane.schemas import SERIES_KEYS
-from marketlane.session import fresh_dir, shared_root
+from marketlane.session import fresh_dir, path_exists, shared_root
 from marketlane.sources import tables
+from marketlane.streaming.feed import ordered_parts
 
 STORE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", "new_datetime", *ROLLING_NAMES]
 TABLE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
@@ -29,16 +30,9 @@ def overwrite_series(df: DataFrame, path: str) -> None:
        .partitionBy(*SERIES_KEYS).parquet(path))
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """A series-partitioned store with its declared schema, or None when it does not exist yet."""
-    if not _has_data(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path)
 
@@ -73,23 +67,27 @@ def ensure_table(spark: SparkSession, table: str, location: str) -> None:
         LOCATION '{location}'""")
 
 
+def merge_series_bars(spark: SparkSession, loads: DataFrame, path: str) -> DataFrame:
+    """Merge landed rows into the stored series bars, latest load first; returns all bars of the touched series."""
+    shared_root(spark)
+    merged = loads.select(*BAR_COLUMNS)
+    stored = read_store(spark, path, merged.schema)
+    if stored is not None:
+        touched = loads.select(*SERIES_KEYS).distinct()
+        merged = merged.unionByName(stored.join(touched, SERIES_KEYS, "left_semi").select(*BAR_COLUMNS))
+    merged = series_bars(merged).drop("_block").checkpoint()
+    overwrite_series(merged, path)
+    return merged
+
+
 def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: str) -> None:
     """Merge a set of landed loads into the SQL table.
 
-    The touched series are merged into the stored series bars (latest load
-    wins per key), their features recomputed, and their partitions of the
+    The features of the touched series are recomputed and their partitions of the
     table overwritten: each key holds exactly one row, restated bars and the
     five after them are updated, and repeating a load changes nothing.
     """
-    shared_root(spark)
-    batch = loads.select(*BAR_COLUMNS)
-    touched = batch.select(*SERIES_KEYS).distinct()
-    stored = read_store(spark, bars_path, batch.schema)
-    merged_in = batch
-    if stored is not None:
-        merged_in = merged_in.unionByName(stored.join(touched, SERIES_KEYS, "left_semi").select(*BAR_COLUMNS))
-    merged = series_bars(merged_in).drop("_block").checkpoint()
-    overwrite_series(merged, bars_path)
+    merged = merge_series_bars(spark, loads, bars_path)
     feats = feature_table(series_bars(merged))
     view = f"_{table.replace('.', '_')}_updates"
     feats.createOrReplaceTempView(view)
@@ -105,21 +103,16 @@ def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: st
         spark.catalog.dropTempView(view)
 
 
-def load_waves(bars: DataFrame) -> list:
-    """The distinct arrival years of the loads, oldest first (a handful of values)."""
-    return [r[0] for r in bars.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-
-
 def warehouse_upsert(spark: SparkSession, root: str, table: str | None = None,
                      location: str | None = None) -> DataFrame:
-    """Apply all landed loads to the SQL feature table in arrival order, wave by wave.
+    """Apply all landed loads to the SQL feature table in the order they arrived.
 
-    Without a table name a new table is made for this run.
+    Whole loads are merged in a few ordered parts. Without a table name a new table
+    is made for this run.
     """
     base = location or fresh_dir(spark, "warehouse")
     table = table or f"bar_features_{base.rsplit('-', 1)[-1]}"
     ensure_table(spark, table, f"{base}/table")
-    b = tables.bars(spark, root)
-    for year in load_waves(b):
-        merge_loads(spark, b.where(F.year("loaded_at") == year), table, f"{base}/series_bars")
+    for loads in ordered_parts(tables.bars(spark, root), ["loaded_at", "load_id"], f"{base}/loads"):
+        merge_loads(spark, loads, table, f"{base}/series_bars")
     return spark.table(table).select(*TABLE_COLUMNS)

@@ -11,6 +11,7 @@ from marketlane.operators.series import BLOCK, DEFAULT_BLOCK_BARS, time_block
 from marketlane.session import fresh_dir
 from marketlane.sources import tables
 from marketlane.streaming import ticks as tick_stream
+from marketlane.streaming.feed import write_feed
 
 BAR_COLUMNS = ["symbol", "t", "o", "h", "l", "c", "v", "vw", "n"]
 
@@ -40,10 +41,16 @@ def approx_tick_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_bars(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Run the tick feed through the streaming bar job until caught up; return the current bars."""
+    """Run the tick feed, in the order ticks arrived, through the streaming bar job; return its bars.
+
+    The last bars are written by a second run, which resumes from the first one's
+    state once the feed has ended.
+    """
     base = work_dir or fresh_dir(spark, "tick-stream")
-    schema = tables.ticks(spark, root).schema
-    job = tick_stream.start(spark, root.rstrip("/"), schema, f"{base}/store", f"{base}/checkpoint",
-                            file_glob="ticks.parquet")
-    job.await_termination()
+    ticks, feed = tables.ticks(spark, root), f"{base}/feed"
+    write_feed(ticks, ["received_at"], feed)
+    for closed in (False, True):
+        if closed:
+            tick_stream.close_feed(spark, feed, ticks.schema)
+        tick_stream.start(spark, feed, ticks.schema, f"{base}/store", f"{base}/checkpoint").await_termination()
     return tick_stream.current_bars(spark, f"{base}/store").select(*BAR_COLUMNS)

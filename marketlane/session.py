@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -37,23 +37,27 @@ def build_session(master: str | None = None, app_name: str = "marketlane",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local session, a fresh folder is made
-    and registered as the checkpoint folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder). A
+    local session without either gets a fresh temporary folder; on a cluster
+    that would be another folder on every machine, so it is an error there.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="marketlane-")
-        spark.sparkContext.setCheckpointDir(configured)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
-    root = shared_root(spark)
-    path = f"{root}/marketlane/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/marketlane/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

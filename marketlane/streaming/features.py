@@ -12,53 +12,34 @@ checkpoint folder, so a restart resumes after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlane.operators.rolling import ROLLING_NAMES, feature_table
 from marketlane.operators.series import series_bars
-from marketlane.plans.store import overwrite_series, read_store
+from marketlane.plans.store import merge_series_bars, overwrite_series
 from marketlane.schemas import SERIES_KEYS
-from marketlane.session import shared_root
+from marketlane.streaming.feed import read_feed
 
 FEATURE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
-BAR_COLUMNS = ["load_id", "row_index", *SERIES_KEYS, "v", "vw", "o", "c", "h", "l", "t", "n", "loaded_at"]
+FEATURE_SCHEMA = ("symbol string, multiplier int, timespan string, timestamp long, closing_price double, "
+                  + ", ".join(f"{name} double" for name in ROLLING_NAMES))
 
 
 def apply_loads(spark: SparkSession, batch: DataFrame, store_dir: str) -> None:
     """Merge one set of landed rows into the stored series bars and refresh their features."""
-    shared_root(spark)
-    touched = batch.select(*SERIES_KEYS).distinct()
-    stored = read_store(spark, f"{store_dir}/series_bars", batch.select(*BAR_COLUMNS).schema)
-    old = stored.join(touched, SERIES_KEYS, "left_semi") if stored is not None else None
-    merged_in = batch.select(*BAR_COLUMNS)
-    if old is not None:
-        merged_in = merged_in.unionByName(old.select(*BAR_COLUMNS))
-    merged = series_bars(merged_in).drop("_block").checkpoint()
-    overwrite_series(merged, f"{store_dir}/series_bars")
-    feats = feature_table(series_bars(merged)).select(*FEATURE_COLUMNS)
-    overwrite_series(feats, f"{store_dir}/features")
+    merged = merge_series_bars(spark, batch, f"{store_dir}/series_bars")
+    overwrite_series(feature_table(series_bars(merged)).select(*FEATURE_COLUMNS), f"{store_dir}/features")
 
 
-def start(spark: SparkSession, source_dir: str, schema, store_dir: str, checkpoint_dir: str,
-          file_glob: str = "*.parquet", files_per_batch: int | None = None) -> StreamingQuery:
-    """Stream landed bar files from ``source_dir`` into the feature store until caught up."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    loads = reader.parquet(source_dir)
-
+def start(spark: SparkSession, feed: str, schema, store_dir: str, checkpoint_dir: str,
+          files_per_batch: int | None = 1) -> StreamingQuery:
+    """Stream the loads of a feed into the feature store until caught up."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_loads(spark, batch, store_dir)
 
-    return (loads.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-            .option("checkpointLocation", checkpoint_dir).start())
+    return (read_feed(spark, feed, schema, files_per_batch).writeStream.foreachBatch(on_batch)
+            .trigger(availableNow=True).option("checkpointLocation", checkpoint_dir).start())
 
 
 def current_features(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir}/features").select(*FEATURE_COLUMNS)
-
-
-def loads_in_order(bars: DataFrame) -> DataFrame:
-    """Landed rows sorted by arrival, for writing a replayable load feed."""
-    return bars.orderBy(F.col("loaded_at"), F.col("load_id"), F.col("row_index"))
+    return spark.read.schema(FEATURE_SCHEMA).parquet(f"{store_dir}/features").select(*FEATURE_COLUMNS)

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlane.operators import lstm
-from marketlane.plans import features, ingest, store
+from marketlane.operators import resample
+from marketlane.operators.rolling import feature_table
+from marketlane.operators.series import series_bars
+from marketlane.plans import features, incremental, ingest, store
+from marketlane.plans import ticks as tick_jobs
 from marketlane.sources import replies
 from marketlane.streaming import features as feature_stream
-from marketlane.streaming import ticks as tick_stream
-from marketlane.operators import resample
+from marketlane.streaming import feed
 from tests.helpers import assert_frames_match, collect
 
 PAGE_SCHEMA = "page_id bigint, request_id bigint, page_no int, http_status int, received_at timestamp, body string"
@@ -112,35 +115,41 @@ def test_warehouse_upsert_equals_batch_features(spark, sf001):
     assert spark.table("test_upsert").count() == want.count()
 
 
-def test_incremental_features_survive_restart(spark, sf0001):
+def _as_part_files(spark, root, table, folder):
+    """The table as Spark writes it: a folder of several part files."""
+    spark.read.parquet(f"{root}/{table}.parquet").repartition(5).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_incremental_features_of_part_files_survive_restart(spark, sf001):
     work = tempfile.mkdtemp(prefix="marketlane-test-")
-    bars = spark.read.parquet(f"{sf0001}/bars.parquet")
-    loads = [r.load_id for r in bars.select("load_id", "loaded_at").distinct().orderBy("loaded_at", "load_id").collect()]
-    feed = f"{work}/feed"
-    for i, lid in enumerate(loads):
-        bars.where(F.col("load_id") == lid).coalesce(1).write.parquet(f"{feed}/load={i:05d}")
-    src = f"{feed}/load=*"
-    half = max(1, len(loads) // 2)
-    q = feature_stream.start(spark, src, bars.schema, f"{work}/store", f"{work}/ckpt", files_per_batch=half)
-    q.awaitTermination()
-    q = feature_stream.start(spark, src, bars.schema, f"{work}/store", f"{work}/ckpt", files_per_batch=3)
-    q.awaitTermination()
-    got = collect(feature_stream.current_features(spark, f"{work}/store"))
-    want = collect(features.rolling_features(spark, sf0001).select(*feature_stream.FEATURE_COLUMNS))
-    assert_frames_match(got, want, key=["symbol", "multiplier", "timespan", "timestamp"])
-
-
-def test_streaming_bars_equal_batch_bars_of_on_time_ticks(spark, sf0001):
+    root = _as_part_files(spark, sf001, "bars", f"{work}/tables")
+    bars = spark.read.parquet(f"{root}/bars.parquet")
+    parts = feed.ordered_parts(bars, ["loaded_at", "load_id"], f"{work}/parts")
+    spans = [p.agg(F.min("loaded_at"), F.max("loaded_at")).first() for p in parts]
+    assert len(parts) > 1 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert sum(p.select("load_id").distinct().count() for p in parts) == bars.select("load_id").distinct().count()
+
+    seen = None
+    for part in parts:  # the stream stops after each part and starts again
+        feed.append_to_feed(part, f"{work}/feed")
+        feature_stream.start(spark, f"{work}/feed", bars.schema, f"{work}/store", f"{work}/ckpt").awaitTermination()
+        seen = part if seen is None else seen.unionByName(part)
+        want = feature_table(series_bars(seen)).select(*feature_stream.FEATURE_COLUMNS)
+        assert_frames_match(collect(feature_stream.current_features(spark, f"{work}/store")), collect(want),
+                            key=["symbol", "multiplier", "timespan", "timestamp"])
+    assert_frames_match(collect(incremental.incremental_features(spark, root)), collect(want),
+                        key=["symbol", "multiplier", "timespan", "timestamp"])
+
+
+def test_streaming_bars_are_written_once_and_equal_batch_bars(spark, sf0001):
     work = tempfile.mkdtemp(prefix="marketlane-test-")
-    ticks = spark.read.parquet(f"{sf0001}/ticks.parquet")
+    root = _as_part_files(spark, sf0001, "ticks", f"{work}/tables")
+    ticks = spark.read.parquet(f"{root}/ticks.parquet")
     on_time = ticks.where(resample.delay_seconds(ticks) <= resample.LATE_AFTER_SECONDS)
-    want = collect(resample.tick_bars(on_time))
-    job = tick_stream.start(spark, sf0001, ticks.schema, f"{work}/store", f"{work}/ckpt",
-                            file_glob="ticks.parquet")
-    job.await_termination()
-    got = collect(tick_stream.current_bars(spark, f"{work}/store"))
-    assert_frames_match(got, want, key=["symbol", "t"])
-    late = spark.read.parquet(f"{work}/store/late").count()
+    got = collect(tick_jobs.streaming_bars(spark, root, work_dir=f"{work}/run"))
+    assert_frames_match(got, collect(resample.tick_bars(on_time)), key=["symbol", "t"])
+    late = spark.read.parquet(f"{work}/run/store/late").count()
     assert late == ticks.count() - on_time.count()
 
 

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from marketlane.operators.ordering import number_rows
 from marketlane.operators.sequences import forward_windows
 from marketlane.operators.series import framed, series_bars
 from marketlane.plans import features
+from marketlane.schemas import SERIES_KEYS
 from marketlane.sources import tables
 from tests.helpers import assert_frames_match, collect, duck
 
@@ -130,3 +132,33 @@ def test_entropy_of_equal_volumes_is_log_of_count(spark):
     out = rolling.volume_entropy(df).orderBy("t").collect()
     assert out[0].entropy == pytest.approx(0.0)
     assert out[-1].entropy == pytest.approx(math.log(6))
+
+
+@pytest.mark.parametrize("block_bars", [2, 7, 64, 5000])
+@pytest.mark.parametrize("before, after", [(4, 3), (1, 6), (5, 0), (0, 2)])
+def test_frames_that_look_both_ways(spark, sf0001, block_bars, before, after):
+    def compute(df, w):
+        return df.withColumn("seen", F.array(
+            F.lag("t", before).over(w), F.lead("t", after).over(w), F.sum("n").over(w.rowsBetween(-before, after))))
+
+    sb = _series01(spark, sf0001, block_bars).where("symbol is not null").select(*SERIES_KEYS, "t", "n", "_block")
+    blocked, whole = (collect(framed(sb, compute, before=before, after=after, with_pos=True, blocked=b)
+                              .select(*SERIES_KEYS, "t", "_pos", "seen")) for b in (True, False))
+    assert_frames_match(blocked, whole, key=[*SERIES_KEYS, "t"])
+
+
+def test_persistence_error_equals_plain_windows(spark, sf001):
+    from marketlane.plans.bars import persistence_forecast_mse
+    rows = series_bars(tables.bars(spark, sf001)).select(*SERIES_KEYS, "t", "v", "vw", "o", "c", "h", "l").toPandas()
+    want = {}
+    for key, series in rows.sort_values("t").groupby(SERIES_KEYS):
+        x = series[["v", "vw", "o", "c", "h", "l"]].to_numpy(float)
+        x = (x - np.nanmean(x, 0)) / np.nanstd(x, 0)
+        errors = np.array([(x[i + 6:i + 10] - x[i + 5]) ** 2 for i in range(len(x) - 9)])
+        if len(errors):
+            want[key] = len(errors), int((~np.isnan(errors)).sum()), np.nanmean(errors)
+    got = persistence_forecast_mse(spark, sf001).collect()
+    assert {tuple(r[:3]) for r in got} == set(want)
+    for r in got:
+        assert (r.windows, r.cells) == want[tuple(r[:3])][:2]
+        assert r.mse == pytest.approx(want[tuple(r[:3])][2], rel=1e-9)
