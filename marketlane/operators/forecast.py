@@ -4,14 +4,14 @@ Windows stay partitioned in Spark; each task converts its Arrow batches to
 arrays and runs the NumPy kernel in ``lstm``. Only model weights (a few
 thousand numbers) travel: broadcast to the tasks, and back to the driver
 once per epoch. Training is data-parallel with parameter averaging: every
-partition runs plain SGD over its contiguous, ordered range of windows in
-batches, and the epoch's model is the window-weighted mean of the partition
-models (Zinkevich et al. 2010; McMahan et al. 2017).
+stretch of up to ``STRETCH`` windows of one series runs plain SGD over its batches
+in order, and the epoch's model is the window-weighted mean of the stretches'
+models (Zinkevich et al. 2010; McMahan et al. 2017). Stretches depend on the
+windows alone, so any cluster trains the same model.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 
 from marketlane.operators import lstm
 from marketlane.schemas import SERIES_KEYS
+from marketlane.session import shared_root
 
 WINDOW_KEYS = [*SERIES_KEYS, "window_id"]
+#: Windows of one series that are learned from in one go.
+STRETCH = 4096
+UNIT_KEYS = [*SERIES_KEYS, "stretch"]
 
 
 def _stack(col: pd.Series) -> np.ndarray:
@@ -119,50 +123,45 @@ def squared_error(windows: DataFrame, params: dict[str, np.ndarray]) -> tuple[fl
     return (r[0] or 0.0), int(r[1] or 0)
 
 
-def prepare_training(windows: DataFrame, batch: int = 64, min_batches: int = 32) -> tuple[DataFrame, int]:
-    """Range-partition windows in window order and materialise them for the epochs.
+def prepare_training(windows: DataFrame) -> tuple[DataFrame, int]:
+    """Group windows into stretches of their series and store them for the epochs.
 
-    Each partition holds a contiguous run of windows (a hot series is split
-    across partitions), sorted by series and window id. The checkpoint keeps
-    partitions and order and survives executor loss.
+    The checkpoint keeps the grouping, so epochs need no shuffle, and survives
+    lost executors.
     """
-    n = windows.count()
-    par = windows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(par, math.ceil(n / (batch * min_batches))))
-    ordered = (windows.select(*WINDOW_KEYS, "inputs", "targets")
-               .repartitionByRange(parts, *[F.col(k) for k in WINDOW_KEYS])
-               .sortWithinPartitions(*WINDOW_KEYS))
-    return ordered.checkpoint(), n
+    shared_root(windows.sparkSession)
+    stretch = F.floor(F.col("window_id") / STRETCH).alias("stretch")
+    grouped = (windows.select(*WINDOW_KEYS, stretch, "inputs", "targets")
+               .repartition(*UNIT_KEYS).sortWithinPartitions(*UNIT_KEYS).checkpoint())
+    return grouped, grouped.count()
 
 
 def train_epoch(windows: DataFrame, params: dict[str, np.ndarray], batch: int = 64,
                 lr: float = 0.001, teacher_force: float = 0.7) -> tuple[dict[str, np.ndarray], float, int]:
-    """One epoch: local SGD per partition, then the window-weighted mean of the partition models."""
+    """One epoch: SGD over every stretch from the same start, then the window-weighted mean of the models."""
     bc = windows.sparkSession.sparkContext.broadcast(lstm.flatten(params))
     feats, hidden = params["enc_wx"].shape[0], params["enc_wh"].shape[0]
 
-    def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [pdf for pdf in it if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("window_id", ignore_index=True)
         p = lstm.unflatten(bc.value, feats, hidden)
         newp, loss_sum, count = lstm.sgd_pass(p, _stack(pdf["inputs"]), _stack(pdf["targets"]), _keys(pdf),
                                               batch, lr, teacher_force)
-        yield pd.DataFrame({"n": [count], "loss_sum": [loss_sum], "params": [lstm.flatten(newp).tolist()]})
-    rows = windows.mapInPandas(run, "n bigint, loss_sum double, params array<double>").collect()
-    total = sum(r["n"] for r in rows)
-    if total == 0:
+        values = np.concatenate([[count, loss_sum], count * lstm.flatten(newp)])
+        return pd.DataFrame({"place": np.arange(len(values)), "value": values})
+    sums = (windows.groupBy(*UNIT_KEYS).applyInPandas(run, "place int, value double")
+            .groupBy("place").agg(F.sum("value").alias("value")).toPandas())  # one row a weight
+    if sums.empty:
         return params, float("nan"), 0
-    vec = sum(np.asarray(r["params"]) * r["n"] for r in rows) / total
-    return lstm.unflatten(vec, feats, hidden), sum(r["loss_sum"] for r in rows) / total, total
+    total, loss, *weights = sums.sort_values("place")["value"]
+    return lstm.unflatten(np.array(weights) / total, feats, hidden), loss / total, int(total)
 
 
 def fit(spark: SparkSession, train: DataFrame, epochs: int = 10, batch: int = 64, lr: float = 0.001,
         teacher_force: float = 0.7, hidden: int = 32, features: int = 6, seed: int = 0,
         test: DataFrame | None = None) -> tuple[dict[str, np.ndarray], list[dict]]:
     """Train for ``epochs``; returns the model and one loss record per epoch."""
-    windows, n = prepare_training(complete_windows(train), batch)
+    windows, n = prepare_training(complete_windows(train))
     test_ready = None
     n_test = 0
     if test is not None:

@@ -23,21 +23,29 @@ def search_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_authors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The 16-column author table, one row per parseable hit; optionally exported as CSV."""
+    """The 16-column author table, one row per parseable hit, stored and exported as CSV.
+
+    Hits that do not parse are quarantined.
+    """
+    base = out_dir or fresh_dir(spark, "authors")
     p = catalog.parsed_hits(tables.author_hits(spark, root))
-    authors = p.where(F.col("_ok")).select("hit_id", "query_id", *catalog.author_columns(F.col("_doc")))
-    if out_dir is not None:
-        p.where(~F.col("_ok")).select("hit_id", "query_id", "doc").write.mode("overwrite") \
-            .parquet(f"{out_dir}/quarantine")
-        write_csv(authors, f"{out_dir}/authors")
-    return authors
+    p.where(~F.col("_ok")).select("hit_id", "query_id", "doc").write.mode("overwrite").parquet(f"{base}/quarantine")
+    return export(p.where(F.col("_ok")).select("hit_id", "query_id", *catalog.author_columns(F.col("_doc"))), f"{base}/authors")
+
+
+def export(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` once as Parquet, write the CSV from it and return the stored rows."""
+    df.write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    write_csv(stored, f"{path}-csv")
+    return stored
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV with list columns written as JSON text."""
+    """Headed CSV with list columns written as JSON text; quotes in texts are doubled."""
     cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def _works(spark: SparkSession, root: str) -> DataFrame:
@@ -46,14 +54,15 @@ def _works(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_works(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One row per listed work with its true author id and unwrapped text fields."""
-    works = _works(spark, root).select(*WORK_COLUMNS, "page_offset")
-    if out_dir is not None:
-        p = catalog.parsed_work_pages(tables.work_pages(spark, root))
-        p.where(~F.col("_ok")).select("page_id", "author_key", "page_offset", "http_status") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        write_csv(works, f"{out_dir}/works")
-    return works
+    """One row per listed work with its true author id and unwrapped text fields, stored and exported as CSV.
+
+    Refused and malformed replies are quarantined.
+    """
+    base = out_dir or fresh_dir(spark, "works")
+    p = catalog.parsed_work_pages(tables.work_pages(spark, root))
+    (p.where(~F.col("_ok")).select("page_id", "author_key", "page_offset", "http_status")
+      .write.mode("overwrite").parquet(f"{base}/quarantine"))
+    return export(_works(spark, root).select(*WORK_COLUMNS, "page_offset"), f"{base}/works")
 
 
 def author_work_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -155,5 +164,4 @@ def catalog_refresh(spark: SparkSession, root: str, out_dir: str | None = None)
     out = works.join(authors, works["author_id"] == authors["_aid"], "left").select(
         "author_id", "author_name", F.coalesce("queries", F.lit(0)).cast("bigint").alias("queries"),
         "work_key", "title", "desc", "subjects", "date_created", "date_modified")
-    write_csv(out, f"{base}/works")
-    return out
+    return export(out, f"{base}/works")

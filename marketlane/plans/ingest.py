@@ -20,6 +20,10 @@ REQUEST_KEYS = ["ticker", "multiplier", "timespan"]
 # Neutral defaults; pass the real service and lake roots as parameters.
 DEFAULT_BASE_URL = "https://bars.example.com"
 DEFAULT_RAW_ROOT = "s3a://market-lake"
+#: Rows of a landed file, and what a landed raw file holds; the series come from its folders.
+RAW_FILE_ROWS = 5_000_000
+RAW_SCHEMA = ("row_index long, v double, vw double, o double, c double, h double, l double, t long, n long, request_id long, "
+              "symbol string, multiplier int, timespan string")
 
 
 # ---- request table ----------------------------------------------------------
@@ -142,25 +146,31 @@ def landed_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return out, quarantined
 
 
-def land_raw(bars: DataFrame, raw_dir: str) -> None:
-    """Write one headed CSV per request, the unnamed 0-based index first, under its series.
+def land_raw(bars: DataFrame, raw_dir: str) -> DataFrame:
+    """Write headed CSV under each series, the unnamed 0-based index first; return all rows of the raw area.
 
-    Only the series present are replaced (dynamic partition overwrite).
+    Series in ``bars`` are replaced with all their requests, others stay (dynamic
+    partition overwrite). A series' rows lie in one file, or in more if it is very long.
     """
-    out = bars.select(F.col("ticker").alias("symbol"), "multiplier", "timespan", "request_id",
-                      F.col("row_index").alias(""), *BAR_FIELDS)
-    (out.repartition(*SERIES_KEYS, "request_id")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("header", True).partitionBy(*SERIES_KEYS, "request_id").csv(raw_dir))
+    out = bars.select(F.col("ticker").alias("symbol"), "multiplier", "timespan",
+                      F.col("row_index").alias(""), *BAR_FIELDS, "request_id")
+    spread = F.floor(F.col("") / RAW_FILE_ROWS)
+    (out.repartition(*SERIES_KEYS, spread).sortWithinPartitions(*SERIES_KEYS, "request_id", "")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", RAW_FILE_ROWS)
+        .option("header", True).partitionBy(*SERIES_KEYS).csv(raw_dir))
+    return bars.sparkSession.read.schema(RAW_SCHEMA).option("header", True).csv(raw_dir)
 
 
 def land_bar_pages(spark: SparkSession, root: str, raw_dir: str | None = None) -> DataFrame:
-    """Flatten replies into numbered bar rows, land them per request and series, return the rows."""
+    """Flatten replies into numbered bar rows, land them by series and return the raw area's rows.
+
+    Requests with a refused or malformed reply are quarantined beside the raw area.
+    """
+    base = raw_dir or fresh_dir(spark, "raw-bars")
     bars, quarantined = landed_bars(spark, root)
-    if raw_dir is not None:
-        land_raw(bars, raw_dir)
-        quarantined.write.mode("overwrite").parquet(f"{raw_dir}_quarantine")
-    return bars
+    quarantined.write.mode("overwrite").parquet(f"{base}-quarantine")
+    return land_raw(bars, base).withColumnRenamed("symbol", "ticker").select(
+        "request_id", *REQUEST_KEYS, "row_index", *BAR_FIELDS)
 
 
 def weekly_bar_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -174,9 +184,8 @@ def weekly_bar_features(spark: SparkSession, root: str, out_dir: str | None = No
     """
     base = out_dir or fresh_dir(spark, "weekly")
     bars, quarantined = landed_bars(spark, root)
-    land_raw(bars, f"{base}/raw")
     quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
-    raw = spark.read.schema(_raw_schema()).option("header", True).csv(f"{base}/raw")
+    raw = land_raw(bars, f"{base}/raw")
     req = tables.bar_requests(spark, root).select("request_id", "requested_at")
     sb = series_bars(raw.join(req, "request_id"), keys=["symbol", "multiplier", "timespan"],
                      latest=("requested_at", "request_id", "row_index"))
@@ -187,15 +196,6 @@ def weekly_bar_features(spark: SparkSession, root: str, out_dir: str | None = No
         "ticker", "multiplier", "timespan", *[c for c in feats.columns if c not in SERIES_KEYS])
 
 
-def _raw_schema():
-    from pyspark.sql import types as T
-    fields = [T.StructField("row_index", T.LongType())] + [f for f in RAW_BAR_CSV.fields if f.name != "row_index"]
-    return T.StructType(fields + [T.StructField("symbol", T.StringType()),
-                                  T.StructField("multiplier", T.IntegerType()),
-                                  T.StructField("timespan", T.StringType()),
-                                  T.StructField("request_id", T.LongType())])
-
-
 # ---- CSV round trip ---------------------------------------------------------
 
 def write_bar_csv(bars: DataFrame, path: str) -> None:

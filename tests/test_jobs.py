@@ -159,3 +159,59 @@ def test_bar_csv_round_trip_is_lossless(spark, sf0001):
     cols = ["load_id", "row_index", "symbol", "multiplier", "timespan", "v", "vw", "o", "c", "h", "l", "t", "n"]
     want = collect(spark.read.parquet(f"{sf0001}/bars.parquet").select(*cols))
     assert_frames_match(got, want, rel=0, abs_=0)
+
+
+def test_relanding_a_series_leaves_none_of_its_old_requests(spark, tmp_path):
+    schema = ("request_id long, ticker string, multiplier int, timespan string, row_index long, v double, vw double, o double, "
+              "c double, h double, l double, t long, n long")
+
+    def rows(request, ticker, n):
+        return [(request, ticker, 1, "day", i, 1.0, None, 1.5, 0.1 + i, 2.0, 1.0, i, None) for i in range(n)]
+
+    ingest.land_raw(spark.createDataFrame(rows(1, "C:AAABBB", 30) + rows(2, "C:AAABBB", 20) + rows(3, "XYZQW", 5), schema), f"{tmp_path}/raw")
+    landed = ingest.land_raw(spark.createDataFrame(rows(4, "C:AAABBB", 10), schema), f"{tmp_path}/raw")
+    assert sorted((r.request_id, r.row_index, r.c, r.vw) for r in landed.collect()) == sorted(
+        [(4, i, 0.1 + i, None) for i in range(10)] + [(3, i, 0.1 + i, None) for i in range(5)])
+    first = next((tmp_path / "raw").rglob("*.csv")).read_text().splitlines()
+    assert first[0].startswith('"",v,vw') or first[0].startswith(",v,vw")
+
+
+def test_landing_job_writes_files_and_quarantine(spark, sf0001, tmp_path):
+    got = ingest.land_bar_pages(spark, sf0001, f"{tmp_path}/raw")
+    want, quarantined = ingest.landed_bars(spark, sf0001)
+    assert_frames_match(collect(got), collect(want), key=["request_id", "row_index"])
+    assert spark.read.parquet(f"{tmp_path}/raw-quarantine").count() == quarantined.count()
+
+
+def test_catalog_exports_read_back(spark, sf0001, tmp_path):
+    from marketlane.plans import catalog
+    for job, name in ((catalog.catalog_authors, "authors"), (catalog.catalog_works, "works")):
+        rows = job(spark, sf0001, f"{tmp_path}/{name}")
+        text = [f.name for f in rows.schema.fields if f.dataType.typeName() == "string"]
+        back = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                .csv(f"{tmp_path}/{name}/{name}-csv").select(*text))
+        assert rows.count() > 0
+        assert sorted(map(str, back.collect())) == sorted(map(str, rows.select(*text).collect()))
+
+
+def test_texts_with_quotes_and_line_breaks_survive_csv(spark, tmp_path):
+    from marketlane.plans.catalog import write_csv
+    texts = ['say "no"', "two\nlines", 'a, "b"\n\\ c', "“curly”", None]
+    write_csv(spark.createDataFrame([(i, t, ["x", t]) for i, t in enumerate(texts)], "i long, t string, l array<string>"), f"{tmp_path}/c")
+    back = spark.read.schema("i long, t string, l string").option("header", True).option("multiLine", True).option("escape", '"').csv(f"{tmp_path}/c")
+    found = {r.i: (r.t, json.loads(r.l)) for r in back.collect()}
+    assert found == {i: (t, ["x", t]) for i, t in enumerate(texts)}
+
+
+def test_training_does_not_depend_on_partitions(spark, monkeypatch):
+    from marketlane.operators import forecast
+    monkeypatch.setattr(forecast, "STRETCH", 100)
+    rng = np.random.default_rng(1)
+    rows = [(s, 1, "day", i, rng.normal(size=(6, 6)).tolist(), rng.normal(size=(4, 6)).tolist())
+            for s in ("A", "B") for i in range(150)]
+    windows = spark.createDataFrame(rows, "symbol string, multiplier int, timespan string, window_id long, "
+                                          "inputs array<array<double>>, targets array<array<double>>")
+    (one, history), (four, _) = (forecast.fit(spark, windows.repartition(n), epochs=3, lr=0.05) for n in (1, 4))
+    assert all(np.allclose(one[k], four[k], atol=1e-12) for k in one)
+    assert [h["windows"] for h in history] == [300] * 3
+    assert history[2]["train_mse"] < history[0]["train_mse"]
