@@ -2,8 +2,9 @@
 
 Numeric profiles run on a long table ``(keys..., column_name, value)`` built
 with ``unpivot``, so every statistic of every column is one grouped
-aggregation sharing one shuffle. Percentiles are exact and interpolated at
-position ``q * (n - 1)``; null and NaN values are skipped.
+aggregation. Percentiles are exact, interpolated at position ``q * (n - 1)``
+and found from positions, so a large group spans many tasks; null and NaN values
+are skipped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlane.operators.ranks import quantiles
 from marketlane.operators.series import nan_to_null
 
 
@@ -28,14 +30,12 @@ def long_values(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
 
 def describe(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """count, mean, sample deviation, extremes and interpolated quartiles per group."""
-    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy(*keys)
-                .agg(F.count(value).alias("count"), F.avg(value).alias("mean"),
-                     F.stddev_samp(value).alias("std"), F.min(value).alias("min"), q.alias("_q"),
-                     F.max(value).alias("max"))
-                .select(*keys, "count", "mean", "std", "min",
-                        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                        F.col("_q")[2].alias("p75"), "max"))
+    stats = long.groupBy(*keys).agg(
+        F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"), F.max(value).alias("max"))
+    return (stats.join(quantiles(long, keys, value, [0.25, 0.5, 0.75]), list(keys), "left")
+                 .select(*keys, "count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
+                         F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max"))
 
 
 BOX_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -44,10 +44,9 @@ BOX_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 def box_summary(long: DataFrame, keys: Sequence[str], value: str = "value",
                 with_count: bool = False) -> DataFrame:
     """Seven percentiles rounded to 2 places and the two unrounded fences, per group."""
-    q = F.percentile(value, F.array(*[F.lit(x) for x in BOX_QUANTILES]))
     agg = (long.where(F.col(value).isNotNull()).groupBy(*keys)
-               .agg(F.count(value).alias("n"), F.min(value).alias("_min"),
-                    F.max(value).alias("_max"), q.alias("_q")))
+               .agg(F.count(value).alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"))
+               .join(quantiles(long, keys, value, BOX_QUANTILES), list(keys)))
     p25, p75 = F.col("_q")[1], F.col("_q")[3]
     iqr = p75 - p25
     cols = [*keys]
@@ -69,12 +68,10 @@ def box_summary(long: DataFrame, keys: Sequence[str], value: str = "value",
 def with_fences(long: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """Attach the group's quartiles and interquartile fences to each non-missing value.
 
-    The group aggregate is evaluated as a window over the group, so the
-    statistics reach every row without a join back.
+    One row per group is joined back; adaptive execution broadcasts those rows when
+    they measure small.
     """
-    w = Window.partitionBy(*keys)
-    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).over(w)
-    out = long.where(F.col(value).isNotNull()).withColumn("_q", q)
+    out = long.where(F.col(value).isNotNull()).join(quantiles(long, keys, value, [0.25, 0.75]), list(keys))
     iqr = F.col("q3") - F.col("q1")
     return (out.withColumn("q1", F.col("_q")[0]).withColumn("q3", F.col("_q")[1]).drop("_q")
                .withColumn("lower", F.col("q1") - 1.5 * iqr)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlane.operators.ranks import tile, with_positions
 from marketlane.operators.series import nan_to_null
 from marketlane.schemas import SERIES_KEYS
 
@@ -17,25 +18,18 @@ def price_quartiles(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, tiles: i
     Tiles are consecutive and differ in size by at most one, earlier tiles
     taking the remainder (``ntile``).
     """
-    valid = bars.where(nan_to_null("c").isNotNull())
-    w = Window.partitionBy(*keys).orderBy("c", "t")
-    return valid.withColumn("quartile", F.ntile(tiles).over(w).cast("int"))
+    ranked = with_positions(bars.where(nan_to_null("c").isNotNull()), keys, ["c", "t"])
+    return ranked.withColumn("quartile", tile(F.col("_pos"), F.col("_n"), tiles)).drop("_pos", "_n")
 
 
 def tile_median(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The largest close of the second of four tiles, and the number of closes used.
 
     That is the close of 1-based rank ``2 * (n div 4) + min(n mod 4, 2)``; null
-    below two closes. One ranking pass per series, with no join: missing closes
-    sort last and a series without a usable rank keeps its first row.
+    below two closes.
     """
-    c = nan_to_null("c")
-    w = Window.partitionBy(*keys).orderBy(c.isNull().asc(), c.asc(), F.col("t").asc())
-    whole = Window.partitionBy(*keys)
-    n = F.count(c).over(whole)
-    ranked = bars.withColumn("_rn", F.row_number().over(w)).withColumn("n", n)
-    rank = 2 * F.floor(F.col("n") / 4) + F.least(F.col("n") % 4, F.lit(2))
-    pick = F.when(F.col("n") >= 2, rank).otherwise(F.lit(1))
-    return (ranked.where(F.col("_rn") == pick)
-                  .select(*keys, F.col("n").cast("bigint").alias("n"),
-                          F.when(F.col("n") >= 2, F.col("c")).alias("tile_median")))
+    closes = bars.select(*keys, "t", nan_to_null("c").alias("c"))
+    ranked = with_positions(closes.where(F.col("c").isNotNull()), keys, ["c", "t"])
+    rank = 2 * F.floor(F.col("_n") / 4) + F.least(F.col("_n") % 4, F.lit(2))
+    picked = ranked.where((F.col("_n") >= 2) & (F.col("_pos") + 1 == rank)).select(*keys, F.col("c").alias("tile_median"))
+    return closes.groupBy(*keys).agg(F.count("c").alias("n")).join(picked, list(keys), "left")
