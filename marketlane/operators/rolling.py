@@ -138,21 +138,26 @@ def expanding_close_stats(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 
 def time_span_close_stats(bars: DataFrame, span_ms: int = 86_400_000,
-                          keys: Sequence[str] = SERIES_KEYS, block_spans: int = 64) -> DataFrame:
-    """The statistics over bars with ``t`` in ``(t - span, t]``, plus ``frame_rows``.
+                          keys: Sequence[str] = SERIES_KEYS, block_spans: int = 64,
+                          ahead_ms: int = 0) -> DataFrame:
+    """The statistics over bars with ``t`` in ``(t - span, t + ahead]``, plus ``frame_rows``.
 
     Partitioned by series and time block of ``block_spans`` spans; each bar is
     copied into the next block when it lies within ``span`` of that block's
-    start, so every frame is complete inside one block.
+    start, and into the block before when it lies within ``ahead`` of that block's
+    end, so every frame is complete inside one block.
     """
-    width = F.lit(span_ms * block_spans)
+    width = F.lit(max(span_ms, ahead_ms) * block_spans)
     blk = F.floor(F.col("t") / width).cast("bigint")
     own = bars.drop("_block").withColumn("_block", blk).withColumn("_halo", F.lit(False))
     nxt = (own.where(F.col("t") > (F.col("_block") + 1) * width - span_ms)
               .withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True)))
     both = own.unionByName(nxt)
+    if ahead_ms:
+        both = both.unionByName(own.where(F.col("t") <= F.col("_block") * width + ahead_ms)
+                                .withColumn("_block", F.col("_block") - 1).withColumn("_halo", F.lit(True)))
     w = (Window.partitionBy(*keys, "_block").orderBy("t")
-         .rangeBetween(-(span_ms - 1), 0))
+         .rangeBetween(-(span_ms - 1), ahead_ms))
     out = close_stats(both, w, "c", PLAIN_NAMES).withColumn(
         "frame_rows", F.count(F.lit(1)).over(w))
     return out.where(~F.col("_halo")).drop("_halo", "_block")

@@ -188,13 +188,19 @@ def input_target_split(spark: SparkSession, root: str, inputs: int = 6, targets:
 
 
 def window_feature_trace(spark: SparkSession, root: str, feature: int = 3, inputs: int = 6,
-                         targets: int = 4) -> DataFrame:
-    """One feature of each window as numbered steps, inputs first."""
+                         targets: int = 4, joined: bool = False) -> DataFrame:
+    """One feature of each window as numbered steps, inputs first.
+
+    With ``joined``, the last input also begins the target, so that the two lines meet.
+    """
     out = _raw_windows(spark, root, inputs + targets)
     steps = out.select(*SERIES_KEYS, "window_id", F.posexplode("window").alias("step", "row"))
-    return steps.select(*SERIES_KEYS, "window_id", F.col("step").cast("int").alias("step"),
-                        (F.col("step") >= inputs).alias("is_target"),
-                        F.col("row")[feature].alias("value"))
+    trace = steps.select(*SERIES_KEYS, "window_id", F.col("step").cast("int").alias("step"),
+                         (F.col("step") >= inputs).alias("is_target"),
+                         F.col("row")[feature].alias("value"))
+    if joined:
+        trace = trace.unionByName(trace.where(F.col("step") == inputs - 1).withColumn("is_target", F.lit(True)))
+    return trace
 
 
 def last_input_step(spark: SparkSession, root: str, inputs: int = 6, targets: int = 4) -> DataFrame:

@@ -196,6 +196,16 @@ def weekly_bar_features(spark: SparkSession, root: str, out_dir: str | None = No
         "ticker", "multiplier", "timespan", *[c for c in feats.columns if c not in SERIES_KEYS])
 
 
+def bar_file_features(spark: SparkSession, path: str, symbol: str, multiplier: int, timespan: str) -> DataFrame:
+    """The rolling feature table of one bar CSV, or of a folder of them, that holds a single series.
+
+    Of bars with the same time the last row counts.
+    """
+    series = {"symbol": F.lit(symbol), "multiplier": F.lit(multiplier), "timespan": F.lit(timespan)}
+    raw = spark.read.schema(RAW_BAR_CSV).option("header", True).csv(path).withColumns(series)
+    return feature_table(series_bars(raw, latest=("row_index",)))
+
+
 # ---- CSV round trip ---------------------------------------------------------
 
 def write_bar_csv(bars: DataFrame, path: str) -> None:

@@ -215,3 +215,20 @@ def test_training_does_not_depend_on_partitions(spark, monkeypatch):
     assert all(np.allclose(one[k], four[k], atol=1e-12) for k in one)
     assert [h["windows"] for h in history] == [300] * 3
     assert history[2]["train_mse"] < history[0]["train_mse"]
+
+
+def test_features_of_one_bar_file(spark, tmp_path):
+    lines = [f"{i},1.0,1.0,1.0,{i + 1}.0,2.0,0.5,{i * 60000},3" for i in range(8)] + ["8,1.0,,1.0,50.0,2.0,0.5,420000,"]
+    (tmp_path / "bars.csv").write_text("\n".join([",v,vw,o,c,h,l,t,n", *lines]))
+    rows = ingest.bar_file_features(spark, f"{tmp_path}/bars.csv", "C:AAABBB", 1, "minute").orderBy("timestamp").collect()
+    assert [r.closing_price for r in rows] == [1, 2, 3, 4, 5, 6, 7, 50]
+    assert (rows[6].moving_max_close, rows[6].moving_min_close, rows[7].moving_max_close) == (7, 2, 50)
+
+
+def test_window_trace_can_join_its_lines(spark, sf001):
+    from marketlane.plans.bars import window_feature_trace
+    plain, joined = (window_feature_trace(spark, sf001, joined=j) for j in (False, True))
+    more = joined.exceptAll(plain)
+    windows = plain.select("symbol", "multiplier", "timespan", "window_id").distinct().count()
+    assert windows > 0 and more.count() == windows
+    assert more.where("step = 5 and is_target").count() == windows

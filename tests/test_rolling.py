@@ -162,3 +162,15 @@ def test_persistence_error_equals_plain_windows(spark, sf001):
     for r in got:
         assert (r.windows, r.cells) == want[tuple(r[:3])][:2]
         assert r.mse == pytest.approx(want[tuple(r[:3])][2], rel=1e-9)
+
+
+def test_time_spans_that_reach_both_ways(spark, sf0001):
+    bars = _series01(spark, sf0001, 64)
+    day = 86_400_000
+    got = rolling.time_span_close_stats(bars, 2 * day, block_spans=3, ahead_ms=day).select(*SERIES_KEYS, "t", "frame_rows").collect()
+    times = {}
+    for r in got:
+        times.setdefault(tuple(r[:3]), []).append(r.t)
+    assert len(got) == bars.count()
+    for r in got:
+        assert r.frame_rows == sum(r.t - 2 * day < t <= r.t + day for t in times[tuple(r[:3])])
