@@ -50,7 +50,7 @@ def _key_schema() -> str:
 
 
 def encode_windows(windows: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
-    """Per window: encoder outputs per input step and the final hidden and cell states."""
+    """Per window: encoder outputs per input step, the final hidden and cell states, and the last input row."""
     bc = windows.sparkSession.sparkContext.broadcast(lstm.flatten(params))
     feats, hidden = params["enc_wx"].shape[0], params["enc_wh"].shape[0]
 
@@ -61,18 +61,15 @@ def encode_windows(windows: DataFrame, params: dict[str, np.ndarray]) -> DataFra
                 continue
             outs, h, c, _ = lstm.encode(p, _stack(pdf["inputs"]))
             yield pdf[WINDOW_KEYS].assign(outputs=[o.tolist() for o in outs], h=[x.tolist() for x in h],
-                                          c=[x.tolist() for x in c])
-    schema = f"{_key_schema()}, outputs array<array<double>>, h array<double>, c array<double>"
+                                          c=[x.tolist() for x in c], seed=[x[-1] for x in pdf["inputs"]])
+    schema = f"{_key_schema()}, outputs array<array<double>>, h array<double>, c array<double>, seed array<double>"
     return windows.select(*WINDOW_KEYS, "inputs").mapInPandas(run, schema)
 
 
-def decode_windows(encoded: DataFrame, windows: DataFrame, params: dict[str, np.ndarray],
-                   horizon: int = 4) -> DataFrame:
+def decode_windows(encoded: DataFrame, params: dict[str, np.ndarray], horizon: int = 4) -> DataFrame:
     """Per window: the decoder unrolled over ``horizon`` steps from the encoder state and last input."""
     bc = encoded.sparkSession.sparkContext.broadcast(lstm.flatten(params))
     feats, hidden = params["enc_wx"].shape[0], params["enc_wh"].shape[0]
-    seeds = windows.select(*WINDOW_KEYS, F.element_at("inputs", -1).alias("seed"))
-    joined = encoded.select(*WINDOW_KEYS, "h", "c").join(seeds, WINDOW_KEYS)
 
     def run(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         p = lstm.unflatten(bc.value, feats, hidden)
@@ -84,7 +81,7 @@ def decode_windows(encoded: DataFrame, windows: DataFrame, params: dict[str, np.
             seed = np.array([np.asarray(x, dtype=float) for x in pdf["seed"]])
             preds, _ = lstm.decode(p, h, c, seed, horizon)
             yield pdf[WINDOW_KEYS].assign(predictions=[x.tolist() for x in preds])
-    return joined.mapInPandas(run, f"{_key_schema()}, predictions array<array<double>>")
+    return encoded.select(*WINDOW_KEYS, "h", "c", "seed").mapInPandas(run, f"{_key_schema()}, predictions array<array<double>>")
 
 
 def forecast_windows(windows: DataFrame, params: dict[str, np.ndarray], horizon: int = 4) -> DataFrame:

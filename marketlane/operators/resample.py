@@ -29,8 +29,21 @@ def delay_seconds(ticks: DataFrame) -> Column:
 
 
 def unique_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per ``tick_id``; repeated deliveries are identical copies."""
-    return ticks.dropDuplicates(["tick_id"])
+    """One row per ``tick_id``; repeated deliveries are identical copies.
+
+    ``distinct`` over the columns in use is a hash aggregation, which needs no sort.
+    """
+    return ticks.select("tick_id", "symbol", "event_time", "price", "size").distinct()
+
+
+def trade_order() -> Column:
+    """One number that orders ticks by ``(event_time, tick_id)``.
+
+    A struct would do, but hash aggregation can't hold one while it looks for the
+    first and last tick.
+    """
+    micros = F.unix_micros("event_time").cast("decimal(18,0)")
+    return (micros * F.lit("1" + 19 * "0").cast("decimal(20,0)") + F.col("tick_id").cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
 def bar_aggregates(order: Column) -> list[Column]:
@@ -55,9 +68,8 @@ def tick_bars(ticks: DataFrame, length_ms: int = FOUR_HOURS_MS) -> DataFrame:
     volume treats a missing size as 0; the weighted price is null at zero volume.
     """
     priced = unique_ticks(ticks).where(F.col("price").isNotNull())
-    order = F.struct("event_time", "tick_id")
     return (priced.withColumn("t", bar_start("event_time", length_ms))
-                  .groupBy("symbol", "t").agg(*bar_aggregates(order))
+                  .groupBy("symbol", "t").agg(*bar_aggregates(trade_order()))
                   .select("symbol", "t", "o", "h", "l", "c", "v", "vw", "n"))
 
 

@@ -21,14 +21,13 @@ def untrained_model(seed: int = 0) -> dict:
 
 def encode_windows(spark: SparkSession, root: str) -> DataFrame:
     """Encoder outputs per input step and final states for every complete scaled window."""
-    return forecast.encode_windows(_windows(spark, root), untrained_model())
+    return forecast.encode_windows(_windows(spark, root), untrained_model()).drop("seed")
 
 
 def decode_windows(spark: SparkSession, root: str, horizon: int = 4) -> DataFrame:
     """The decoder unrolled over the horizon from each window's encoder state and last input row."""
-    w = _windows(spark, root)
     params = untrained_model()
-    return forecast.decode_windows(forecast.encode_windows(w, params), w, params, horizon)
+    return forecast.decode_windows(forecast.encode_windows(_windows(spark, root), params), params, horizon)
 
 
 def fit_forecaster(spark: SparkSession, root: str, epochs: int = 10) -> DataFrame:

@@ -232,3 +232,15 @@ def test_window_trace_can_join_its_lines(spark, sf001):
     windows = plain.select("symbol", "multiplier", "timespan", "window_id").distinct().count()
     assert windows > 0 and more.count() == windows
     assert more.where("step = 5 and is_target").count() == windows
+
+
+def test_decoding_continues_the_encoder(spark, sf0001):
+    from marketlane.operators import forecast
+    from marketlane.plans import model
+    windows = model._windows(spark, sf0001)
+    whole = forecast.forecast_windows(windows, model.untrained_model())
+    keys = ["symbol", "multiplier", "timespan", "window_id"]
+    assert windows.count() > 0
+    assert_frames_match(collect(model.decode_windows(spark, sf0001)), collect(whole), key=keys)
+    first = model.encode_windows(spark, sf0001).first()
+    assert len(first.outputs) == 6 and first.outputs[-1] == first.h
