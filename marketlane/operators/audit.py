@@ -35,30 +35,24 @@ def restatements(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                      "changed_fields"))
 
 
-def quality_report(bars: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES_KEYS,
+def quality_report(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                    fields: Sequence[str] = RESTATE_FIELDS) -> DataFrame:
     """Per series: rows, exact repeats, loads, bars, restated bars, missing closes, zero volumes.
 
-    ``series`` is the de-duplicated series bars. Each count is a grouped
-    aggregate; the three partial results join on the series keys.
+    Equal rows are counted first, then the rows of each bar time, then the bars of
+    each series; the latest load speaks for a bar's close and volume.
     """
-    cols = bars.columns
-    repeats = (bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
-                   .groupBy(*keys).agg(F.sum("_k").alias("rows"),
-                                       F.sum(F.col("_k") - 1).alias("repeated_rows")))
-    per_t = (bars.groupBy(*keys, "t")
-                 .agg(F.count_distinct("load_id").alias("_loads"),
-                      F.count_distinct(F.struct(*fields)).alias("_versions")))
+    values, order = F.struct(*fields), F.struct("loaded_at", "load_id", "row_index")
+    per_bar = (bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_times"))
+                   .groupBy(*keys, "t")
+                   .agg(F.sum("_times").alias("_rows"), F.sum(F.col("_times") - 1).alias("_repeats"),
+                        ((F.min("load_id") != F.max("load_id")) & (F.min(values) != F.max(values))).alias("_restated"),
+                        F.max_by(F.struct("c", "v"), order).alias("_last")))
+    report = per_bar.groupBy(*keys).agg(
+        F.sum("_rows").alias("rows"), F.sum("_repeats").alias("repeated_rows"), F.count(F.lit(1)).alias("bars"),
+        F.count_if("_restated").alias("restated"),
+        F.count_if(nan_to_null(F.col("_last.c")).isNull()).alias("missing_close"),
+        F.count_if(F.col("_last.v") == 0).alias("zero_volume"))
     loads = bars.groupBy(*keys).agg(F.count_distinct("load_id").alias("loads"))
-    bars_restated = (per_t.groupBy(*keys)
-                          .agg(F.count(F.lit(1)).alias("bars"),
-                               F.count(F.when((F.col("_loads") >= 2) & (F.col("_versions") >= 2), 1))
-                                .alias("restated")))
-    dirt = (series.groupBy(*keys)
-                  .agg(F.count(F.when(nan_to_null("c").isNull(), 1)).alias("missing_close"),
-                       F.count(F.when(F.col("v") == 0, 1)).alias("zero_volume")))
-    return (repeats.join(loads, list(keys)).join(bars_restated, list(keys)).join(dirt, list(keys))
-                   .select(*keys, F.col("rows").cast("bigint"), F.col("repeated_rows").cast("bigint"),
-                           F.col("loads").cast("bigint"), F.col("bars").cast("bigint"),
-                           F.col("restated").cast("bigint"), F.col("missing_close").cast("bigint"),
-                           F.col("zero_volume").cast("bigint")))
+    return report.join(loads, list(keys)).select(
+        *keys, "rows", "repeated_rows", "loads", "bars", "restated", "missing_close", "zero_volume")

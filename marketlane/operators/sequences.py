@@ -84,11 +84,6 @@ def split_window(window: Column, inputs: int) -> tuple[Column, Column]:
     return F.slice(window, 1, inputs), F.slice(window, inputs + 1, 1 << 20)
 
 
-def window_has_null(window: Column) -> Column:
-    """True when any cell of a window of rows is null."""
-    return F.exists(window, lambda row: F.exists(row, lambda x: x.isNull()))
-
-
 def series_sizes(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
 
@@ -106,7 +101,3 @@ def batches(sizes: DataFrame, window_len: int = 10, size: int = 64,
     last = F.least(first + size - 1, F.col("_w") - 1)
     return out.select(*keys, "batch_id", (last - first + 1).alias("windows"),
                       first.alias("first_window"), last.alias("last_window"))
-
-
-def ordered(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Window:
-    return Window.partitionBy(*keys).orderBy("t")

@@ -137,8 +137,7 @@ def load_restatements(spark: SparkSession, root: str) -> DataFrame:
 
 def series_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per series: repeats, reloads, restatements, missing closes and zero volumes."""
-    b = tables.bars(spark, root)
-    return audit.quality_report(b, series_bars(b))
+    return audit.quality_report(tables.bars(spark, root))
 
 
 # ---- sequence windows -------------------------------------------------------

@@ -244,3 +244,29 @@ def test_decoding_continues_the_encoder(spark, sf0001):
     assert_frames_match(collect(model.decode_windows(spark, sf0001)), collect(whole), key=keys)
     first = model.encode_windows(spark, sf0001).first()
     assert len(first.outputs) == 6 and first.outputs[-1] == first.h
+
+
+def test_quality_report_counts_each_kind_of_dirt(spark):
+    from marketlane.operators.audit import quality_report
+    nan, early, late = float("nan"), T0, T0 + datetime.timedelta(days=1)
+
+    def row(load, index, t, c, v=1.0, at=early, symbol="A"):
+        return (load, index, symbol, 1, "day", v, 1.0, 1.0, c, 1.0, 1.0, t, 1, at)
+    rows = [row(1, 0, 0, 5.0), row(1, 0, 0, 5.0), row(1, 1, 1, nan), row(1, 2, 2, 7.0), row(1, 3, 3, 8.0, 0.0),
+            row(2, 0, 1, nan, at=late), row(2, 1, 2, 7.5, at=late), row(2, 2, 3, None, 2.0, at=late), row(3, 0, 0, 1.0, 0.0, symbol="B")]
+    bars = spark.createDataFrame(rows, "load_id long, row_index long, symbol string, multiplier int, timespan string, v double, "
+                                       "vw double, o double, c double, h double, l double, t long, n long, loaded_at timestamp")
+    found = {r.symbol: tuple(r[3:]) for r in quality_report(bars).collect()}
+    assert found == {"A": (8, 1, 2, 4, 2, 2, 0), "B": (1, 0, 1, 1, 0, 0, 1)}
+
+
+def test_close_jumps_at_or_beyond_the_fences(spark, sf001):
+    from marketlane.plans.bars import close_jump_outliers
+    series = series_bars(spark.read.parquet(f"{sf001}/bars.parquet")).select("symbol", "multiplier", "timespan", "t", "c").toPandas()
+    want = set()
+    for key, s in series.sort_values("t").groupby(["symbol", "multiplier", "timespan"]):
+        jump = s.c.diff().dropna()
+        q1, q3 = jump.quantile([0.25, 0.75])
+        far = jump[(jump <= q1 - 1.5 * (q3 - q1)) | (jump >= q3 + 1.5 * (q3 - q1))]
+        want |= {(*key, int(t)) for t in s.t[far.index]}
+    assert {tuple(r[:4]) for r in close_jump_outliers(spark, sf001).collect()} == want
