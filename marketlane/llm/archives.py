@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.llm.storage import stored
+from marketlane.llm.text import small_batches
 from marketlane.session import fresh_dir
 from marketlane.sources.tables import read_table
 
@@ -220,7 +221,7 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     too, is written in full.
     """
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    pages = small_batches(pages).select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     # Few payloads repeat. Their written size tells Spark whether it can send them to every task.
     repeats = stored(pages.where(F.octet_length("payload") >= least_bytes)
                      .groupBy("sha1").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.llm.storage import HashFilter, stored
-from marketlane.llm.text import DIGIT, LETTER, LOWER, Hasher, byte_class, mix, owners, runs, text_blocks
+from marketlane.llm.text import DIGIT, LETTER, LOWER, Hasher, byte_class, lists_of, mix, owners, runs, small_batches, text_blocks
 from marketlane.sources.tables import read_table
 
 #: Words in a window. Shorter questions of at least LEAST_WORDS words are one window of their own length.
@@ -74,39 +74,29 @@ def template_windows(text: Column, sizes: list[int], wanted: HashFilter | None =
     """
     @F.arrow_udf(_WINDOWS)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            counts, found = [np.zeros(1, np.int64)], []
-            for data, bounds in text_blocks(texts):
-                words, slots, first = template(data, bounds)
-                text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                rows = []
-                for size in sizes:
-                    places = len(words) - size + 1
-                    if places <= 0:
-                        continue
-                    total = np.full(places, size, _U)
-                    for k in range(size):
-                        total = total * _U(0x9E3779B97F4A7C15) + words[k:places + k]
-                    hashes = mix(total).astype(np.int64)
-                    whole = text_of[:places] == text_of[size - 1:]
-                    if wanted is not None:
-                        whole &= wanted.may_hold(hashes)
-                    elif size < WINDOW:
-                        whole &= np.diff(first)[text_of[:places]] == size
-                    at = np.flatnonzero(whole)
-                    rows.append((text_of[at], np.full(len(at), size), at - first[text_of[at]], hashes[at],
-                                 [slots[a:a + size].astype(np.int64) for a in at]))
-                owner = np.concatenate([np.empty(0, np.int64), *(r[0] for r in rows)])
-                order = np.argsort(owner, kind="stable")
-                counts.append(np.bincount(owner, minlength=len(first) - 1))
-                lists = [s for r in rows for s in r[4]]
-                found.append((*(np.concatenate([np.empty(0, np.int64), *(r[k] for r in rows)])[order] for k in (1, 2, 3)),
-                              [lists[i] for i in order]))
-            size, place, hashes = (np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)]) for k in range(3))
-            structs = pa.StructArray.from_arrays(
-                [pa.array(size, pa.int32()), pa.array(place, pa.int32()), pa.array(hashes, pa.int64()),
-                 pa.array([s for f in found for s in f[3]], pa.list_(pa.int64()))], ["size", "place", "hash", "slots"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), structs)
+        for data, bounds in (block for texts in batches for block in text_blocks(texts)):
+            words, slots, first = template(data, bounds)
+            text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            found = []
+            for size in sizes:
+                places = max(0, len(words) - size + 1)
+                total = np.full(places, size, _U)
+                for k in range(size):
+                    total = total * _U(0x9E3779B97F4A7C15) + words[k:places + k]
+                hashes = mix(total).astype(np.int64)
+                whole = text_of[:places] == text_of[size - 1:size - 1 + places]
+                if wanted is not None:
+                    whole &= wanted.may_hold(hashes)
+                elif size < WINDOW:
+                    whole &= np.diff(first)[text_of[:places]] == size
+                found += [(text_of[a], size, a - first[text_of[a]], hashes[a], slots[a:a + size].astype(np.int64))
+                          for a in np.flatnonzero(whole)]
+            found.sort(key=lambda w: w[0])
+            of, size, place, hashes, values = zip(*found) if found else [()] * 5
+            windows = pa.StructArray.from_arrays(
+                [pa.array(size, pa.int32()), pa.array(place, pa.int32()), pa.array(hashes, pa.int64()), lists_of(list(values))],
+                ["size", "place", "hash", "slots"])
+            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(first))), pa.int32()), windows)
     return cut(text)
 
 
@@ -126,7 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(items, "benchmark-windows")
     used = sorted(r["size"] for r in items.select("size").distinct().collect()) or [WINDOW]  # at most four sizes
     windows = template_windows(F.col("text"), used, HashFilter(items.select("hash"), bits=22))
-    hits = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(windows).alias("w"))
+    hits = (small_batches(docs).where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(windows).alias("w"))
             .select("doc_id", F.col("w.place").alias("place"), F.col("w.hash").alias("hash"), F.col("w.slots").alias("slots")))
 
     pair = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.llm.storage import HashFilter, stored
-from marketlane.llm.text import SPACE, Hasher, mix, owners, runs, text_blocks
+from marketlane.llm.text import SPACE, Hasher, mix, owners, runs, small_batches, text_blocks
 from marketlane.sources.tables import read_table
 
 #: A common block of at least so many words is deleted.
@@ -100,11 +100,9 @@ def common_blocks(matches: list[dict], words: np.ndarray, least: int) -> list[tu
 def line_hashes(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [cut_lines(*block) for block in text_blocks(texts)]
-            sizes = np.concatenate([[0], *(np.diff(p.first) for p in parts)])
-            hashes = np.concatenate([np.empty(0, np.int64), *(p.hashes for p in parts)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(hashes))
+        for block in (block for texts in batches for block in text_blocks(texts)):
+            lines = cut_lines(*block)
+            yield pa.ListArray.from_arrays(pa.array(lines.first, pa.int32()), pa.array(lines.hashes))
     return cut(text)
 
 
@@ -135,7 +133,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     an id take no part, and rows that share an id are not compared with each other.
     """
     key = F.xxhash64("text")
-    found = stored(docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    found = stored(small_batches(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
                    .select("doc_id", key.alias("text_key"), line_hashes(F.col("text")).alias("lines")), "lines")
     shared = stored(_shared_lines(found), "shared-lines")
     place = F.struct("doc_id", "text_key", "line")

@@ -24,15 +24,17 @@ from pyspark.sql import functions as F
 
 from marketlane.llm.graphs import components
 from marketlane.llm.storage import HashFilter, stored
-from marketlane.llm.text import LOWER, SPACE, Hasher, mix, owners, runs, text_blocks
+from marketlane.llm.text import LOWER, SPACE, Hasher, lists_of, mix, owners, runs, small_batches, text_blocks
 from marketlane.sources.tables import read_table
 
 #: Shingles that one task joins at once; larger regions are divided across tasks.
-REGION_SHINGLES = 4_000_000
+REGION_SHINGLES = 2_000_000
 #: Documents that are joined directly inside a task, and pivots that divide larger regions.
 SMALL, PIVOTS = 64, 8
-#: How often a region is divided by pivots before it is joined block by block.
+#: How often a region is divided before it is joined block by block.
 DIVISIONS = 3
+#: Sets of large regions that must hold a shingle for it to count as common.
+COMMON = 16
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -71,27 +73,32 @@ def size_classes(percent: int, upto: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[:-1], (starts[1:] - 1) * (100 - percent) // percent
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
+def part_hashes(shingles: np.ndarray, percent: int, rare: np.ndarray | None = None) -> np.ndarray:
     """One hash for each part of the shingle space and what the set has there, by the classes it can link in.
 
-    Linked sets share at least one of them.
+    Linked sets share at least one of them. With ``rare``, a choice of shingles that is
+    made alike for all sets, only those are looked at where they fill enough parts.
     """
     starts, differ = size_classes(percent, 1 << max(10, len(shingles).bit_length()))
     own = int(np.searchsorted(starts, len(shingles), "right")) - 1
-    sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(shingles + _STEP))])
     out = [np.empty(0, _U)]
     for kind in {max(own - 1, 0), own}:
         most = int(differ[kind])
         if most == 0:
             continue  # only equal sets link, and those are one already
         parts = most + 1 + most // 16
-        place = ((shingles >> _U(32)) * _U(parts)) >> _U(32)
-        edges = np.concatenate([[0], np.flatnonzero(place[1:] != place[:-1]) + 1, [len(place)]])
-        labels, held = place[edges[:-1]], sums[edges[1:]] - sums[edges[:-1]]
-        if len(labels) <= most:  # so many parts are empty that only empty ones might agree
-            empty = np.setdiff1d(np.arange(parts, dtype=_U), labels)
-            labels, held = np.concatenate([labels, empty]), np.concatenate([held, np.zeros(len(empty), _U)])
-        out.append(mix(held * _STEP + labels * _U(parts * 2 + 1) + _U(kind)))
+        for salt, chosen in enumerate([shingles] if rare is None else [shingles[rare], shingles]):
+            place = ((chosen >> _U(32)) * _U(parts)) >> _U(32)
+            labels, first = np.unique(place, return_index=True)
+            sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(chosen + _STEP))])
+            held = sums[np.append(first[1:], len(chosen))] - sums[first] if len(chosen) else sums[:0]
+            full = len(labels) > most  # then a linked set agrees in a part that is not empty
+            if not full and chosen is shingles:
+                empty = np.setdiff1d(np.arange(parts, dtype=_U), labels)
+                labels, held = np.concatenate([labels, empty]), np.concatenate([held, np.zeros(len(empty), _U)])
+            out.append(mix(held * _STEP + labels * _U(parts * 2 + 1) + _U(2 * kind + (salt if rare is not None else 0))))
+            if full:
+                break
     return np.concatenate(out)
 
 
@@ -100,19 +107,16 @@ def describe_sets(text: Column, width: int, percent: int) -> Column:
     @F.arrow_udf("struct<size: long, fingerprint: long, parts: array<long>>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen: set[int] = set()
-        for texts in batches:
+        for block in (block for texts in batches for block in text_blocks(texts)):
             sizes, prints, parts = [], [], []
-            for block in text_blocks(texts):
-                for shingles in shingle_sets(*block, width):
-                    sizes.append(len(shingles))
-                    held = int(mix(np.array([mix(shingles).sum() + _U(len(shingles))]))[0]) - (1 << 63)
-                    prints.append(held if len(shingles) else None)
-                    new = len(shingles) and held not in seen
-                    parts.append(part_hashes(shingles, percent).astype(np.int64) if new else np.empty(0, np.int64))
-                    seen.add(held)
-            ends = np.cumsum([0, *map(len, parts)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), lists],
+            for shingles in shingle_sets(*block, width):
+                sizes.append(len(shingles))
+                held = int(mix(np.array([mix(shingles).sum() + _U(len(shingles))]))[0]) - (1 << 63)
+                prints.append(held if len(shingles) else None)
+                new = len(shingles) and held not in seen
+                parts.append(part_hashes(shingles, percent).astype(np.int64) if new else np.empty(0, np.int64))
+                seen.add(held)
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), lists_of(parts)],
                                              ["size", "fingerprint", "parts"])
     return describe(text)
 
@@ -142,20 +146,52 @@ class Region:
         return i
 
     def join(self, members: np.ndarray) -> None:
-        """Link the given sets: divide them by pivots while that makes them fewer, then join what is left."""
+        """Link the given sets: divide them while that makes them fewer, then join what is left."""
         if len(members) > SMALL:
-            pivots, near = [int(members[0])], []
-            while len(near) < PIVOTS:  # each next pivot is the set farthest from all before
-                near.append(self.distances(pivots[-1])[0][members])
-                pivots.append(int(members[np.min(near, 0).argmax()]))
-            table = np.array(near)
-            cells = table <= table.min(0) + 2 * self.reach  # a linked pair shares the cell of either's nearest pivot
-            if cells.sum(1).max() < 0.8 * len(members):
-                for cell in cells:
-                    self.join(members[cell])
+            groups = self._sharing_rare_shingles(members)
+            if max(map(len, groups), default=0) == len(members):
+                groups = self._near_pivots(members)
+            if groups is not None:
+                for group in groups:
+                    self.join(group)
                 return
         self._join_directly(members)
 
+    def _sharing_rare_shingles(self, members: np.ndarray) -> list[np.ndarray]:
+        """Groups of sets connected by their rarest shingles; linked sets share one among the few they can differ in."""
+        sizes = self.sizes[members]
+        owner = np.repeat(np.arange(len(members)), sizes)
+        begin = np.cumsum(sizes) - sizes
+        shingles = self.shingles[np.arange(len(owner)) + (self.offsets[members] - begin)[owner]]
+        order = np.lexsort((shingles, np.bincount(shingles)[shingles], owner))
+        rarest = np.arange(len(owner)) - begin[owner] <= (sizes - -(-sizes * self.percent // 100))[owner]
+        shingles, owner = shingles[order][rarest], owner[rarest]
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        same = np.flatnonzero(shingles[1:] == shingles[:-1])
+        roots = list(range(len(members)))
+
+        def root(i: int) -> int:
+            while roots[i] != i:
+                roots[i] = i = roots[roots[i]]
+            return i
+        for a, b in np.unique(np.stack([owner[same], owner[same + 1]], 1), axis=0).tolist():
+            roots[root(a)] = root(b)
+        labels = np.array([root(i) for i in range(len(members))])
+        order = np.argsort(labels, kind="stable")
+        groups = np.split(members[order], np.flatnonzero(np.diff(labels[order])) + 1)
+        return [g for g in groups if len(g) > 1]
+
+    def _near_pivots(self, members: np.ndarray) -> list[np.ndarray] | None:
+        """The regions of a few pivots and what lies within reach of them; None if they are hardly smaller."""
+        pivots, near = [int(members[0])], []
+        while len(near) < PIVOTS:  # each next pivot is the set farthest from all before
+            near.append(self.distances(pivots[-1])[0][members])
+            pivots.append(int(members[np.min(near, 0).argmax()]))
+        table = np.array(near)
+        cells = table <= table.min(0) + 2 * self.reach  # a linked pair shares the cell of either's nearest pivot
+        return [members[c] for c in cells] if cells.sum(1).max() < 0.8 * len(members) else None
+
     def _join_directly(self, members: np.ndarray) -> None:
         """Grow components from a first set each, skipping sets that by the triangle inequality reach no open one."""
         open_ = np.zeros(len(self.sizes), bool)
@@ -211,6 +247,40 @@ def _nearest_cells(percent: int, shingles: Column, pivots: Column) -> Column:
     return cells(shingles, pivots)
 
 
+def _finer_regions(members: DataFrame, percent: int) -> DataFrame:
+    """Divide large regions by what their sets have beside common shingles.
+
+    A passage that many documents share connects them without making them similar.
+    Sets of which too few shingles occur in any other set of the regions link with
+    nothing and go.
+    """
+    counts = stored(members.select(F.explode("shingles").alias("shingle")).groupBy("shingle")
+                    .agg(F.count("*").alias("n")).where("n > 1"), "shingle-counts")
+    repeated = HashFilter(counts.select("shingle"))
+    common = HashFilter(counts.where(F.col("n") >= COMMON).select("shingle"))
+
+    @F.arrow_udf("array<long>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in batches:
+            out = []
+            for held in sets:
+                own = held.values.to_numpy()
+                linkable = 100 * repeated.may_hold(own).sum() >= percent * len(own)
+                out.append(part_hashes(own.astype(_U), percent, ~common.may_hold(own)).astype(np.int64)
+                           if linkable else np.empty(0, np.int64))
+            yield lists_of(out)
+
+    regions = _connected(members.select("fingerprint", cut("shingles").alias("parts")))
+    return members.select("fingerprint", "shingles").join(regions, F.col("fingerprint") == F.col("node")).select(
+        F.col("root").alias("region"), "fingerprint", "shingles")
+
+
+def _connected(parts: DataFrame) -> DataFrame:
+    """Components (node, root) of the sets that agree in a part, from ``fingerprint`` and ``parts``."""
+    return components(parts.select("fingerprint", F.explode("parts").alias("part")).select(
+        F.col("fingerprint").alias("a"), F.min("fingerprint").over(Window.partitionBy("part")).alias("b")))
+
+
 def _bounded_regions(members: DataFrame, percent: int, most: int) -> DataFrame:
     """``members`` (region, fingerprint, shingles) with every region of more than ``most`` shingles divided."""
     done = []
@@ -221,6 +291,9 @@ def _bounded_regions(members: DataFrame, percent: int, most: int) -> DataFrame:
             break
         done.append(members.join(large, "region", "left_anti"))
         members = members.join(large, "region")
+        if division == 0:
+            members = stored(_finer_regions(members, percent), "regions")
+            continue
         if division < DIVISIONS:
             pivots = (members.groupBy("region", F.pmod("fingerprint", F.lit(PIVOTS)))
                       .agg(F.min_by("shingles", "fingerprint").alias("pivot"))
@@ -253,12 +326,10 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, most: int =
     whose component is null. Rows that share an id are documents of their own:
     ``row`` is their :func:`row_key`, and ``root`` tells components apart.
     """
-    sets = stored(docs.select("doc_id", row_key().alias("row"),
+    sets = stored(small_batches(docs).select("doc_id", row_key().alias("row"),
                               describe_sets(F.col("text"), width, percent).alias("s")).select("doc_id", "row", "s.*"), "sets")
     linkable = sets.where(F.col("doc_id").isNotNull() & F.col("fingerprint").isNotNull())
-    together = (linkable.select("fingerprint", F.explode("parts").alias("part"))
-                .select(F.col("fingerprint").alias("a"), F.min("fingerprint").over(Window.partitionBy("part")).alias("b")))
-    regions = components(together)
+    regions = _connected(linkable)
 
     chosen = (linkable.join(regions, F.col("fingerprint") == F.col("node"))
               .groupBy("fingerprint", F.col("root").alias("region")).agg(F.min("row").alias("row")))
@@ -267,10 +338,8 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, most: int =
 
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            held = [s.astype(np.int64) for block in text_blocks(texts) for s in shingle_sets(*block, width)]
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, held)]), pa.int32()),
-                                           pa.array(np.concatenate([np.empty(0, np.int64), *held])))
+        for block in (block for texts in batches for block in text_blocks(texts)):
+            yield lists_of([s.astype(np.int64) for s in shingle_sets(*block, width)])
 
     @F.arrow_udf("boolean")
     def may_be_chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -13,7 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+#: Texts that Spark hands to a Python worker at once, on either side of the pipe.
+BATCH_ROWS = 2000
 BLOCK_BYTES = 1 << 20
 _EMPTY, _LINE_FEED = pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string())
 
@@ -64,6 +67,18 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send at most ``BATCH_ROWS`` rows to Python at once.
+
+    Spark's own limit suits numbers; ten thousand whole texts would fill an executor's spare memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(docs.sparkSession.conf.get(name))
+    if rows <= 0 or rows > BATCH_ROWS:
+        docs.sparkSession.conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut an array of texts into blocks of ``(bytes, bounds)``, in order.
 
@@ -110,3 +125,9 @@ class Hasher:
 def owners(bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """First run of each text, with the number of runs at the end: runs ``o[i]:o[i + 1]`` lie in text ``i``."""
     return np.searchsorted(starts, bounds)
+
+
+def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
+    """One list of 64-bit integers for each array."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()),
+                                    pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))

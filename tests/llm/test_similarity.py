@@ -87,6 +87,9 @@ def test_linked_sets_share_a_part():
             other = whole[rng.permutation(len(whole))[:-(-len(whole) * percent // 100)]]
             other.sort()
             assert len(other) == len(whole) or set(part_hashes(whole, percent)) & set(part_hashes(other, percent))
+            for share in (2, 10, 97):  # of the shingles that count as rare
+                a, b = (set(part_hashes(s, percent, s % np.uint64(100) < share)) for s in (whole, other))
+                assert len(other) == len(whole) or a & b
     starts, _ = size_classes(90, 5000)
     assert all(np.searchsorted(starts, 10 * n // 9, "right") - np.searchsorted(starts, n, "right") <= 1 for n in range(1, 4000))
 
