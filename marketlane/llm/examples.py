@@ -7,8 +7,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlane.llm.text import small_batches
+
 #: Longer texts are scored like all others but not used as examples.
 LONGEST_EXAMPLE = 200_000
+#: Parts in which a label's documents are ranked before its sample is.
+SHARES = 64
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.DataFrame:
@@ -20,9 +24,11 @@ def sample_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
              .groupBy("doc_id").agg(F.max("label").alias("label")))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-    found = (docs.select("doc_id", "text")
+    picked = known.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
+    for group in (["label", "share"], ["label"]):  # a label may hold most documents, so its shares are cut first
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    found = (small_batches(docs).select("doc_id", "text")
              .join(F.broadcast(picked.select("doc_id", "label")), "doc_id")  # at most per_label rows a label
              .where(F.length("text") <= LONGEST_EXAMPLE)
              .dropDuplicates(["doc_id"]).select("text", "label").toPandas())
