@@ -22,7 +22,7 @@ from marketlane.llm.text import LOWER, SPACE, mix, runs, text_blocks
 from marketlane.sources.tables import read_table
 
 #: Texts are described by the shares of their three-byte sequences, hashed to so many slots.
-SLOTS = 4096
+SLOTS = 2048
 #: Examples of each domain.
 EXAMPLES = 1000
 #: Passes of the fit over the documents, and how strongly rates are held near one.
@@ -35,7 +35,7 @@ _THIRD = mix(np.arange(601, 857, dtype=np.uint64))
 def _slots(data: np.ndarray) -> np.ndarray:
     """The slot of the three bytes that begin at each place of a block but the last two."""
     lower = LOWER[data]
-    return ((_FIRST[lower[:-2]] ^ _SECOND[lower[1:-1]] ^ _THIRD[lower[2:]]) >> np.uint64(52)).astype(np.int64)
+    return ((_FIRST[lower[:-2]] ^ _SECOND[lower[1:-1]] ^ _THIRD[lower[2:]]) >> np.uint64(53)).astype(np.int64)
 
 
 @dataclass

@@ -94,14 +94,16 @@ class Scorer:
 def mine_lexicon(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Hashes of the words and word beginnings that mark toxic examples, the most widespread first."""
     def documents_with(chosen: np.ndarray, among: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        seen = []
+        terms, held = np.empty(0, np.uint64), np.empty(0, int)
         for data, bounds in text_blocks(texts.filter(pa.array(chosen))):
             starts, forms = _terms(data)
             first = owners(bounds, starts)
-            for a, b in zip(first[:-1], first[1:]):
-                terms = np.unique(np.concatenate([f[a:b] for f in forms]))
-                seen.append(terms if among is None else terms[np.isin(terms, among)])
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *seen]), return_counts=True)
+            new = np.concatenate([np.unique(np.concatenate([f[a:b] for f in forms])) for a, b in zip(first[:-1], first[1:])])
+            new = new if among is None else new[np.isin(new, among)]
+            counts = np.concatenate([held, np.ones(len(new), int)])
+            terms, place = np.unique(np.concatenate([terms, new]), return_inverse=True)
+            held = np.bincount(place, counts, len(terms)).astype(int)
+        return terms, held
 
     terms, held = documents_with(toxic, None)
     often = held >= max(LEAST_DOCS, LEAST_SHARE * toxic.sum())
