@@ -23,7 +23,7 @@ from marketlane.llm.text import SPACE, Hasher, mix, owners, runs, small_batches,
 from marketlane.sources.tables import read_table
 
 #: A common block of at least so many words is deleted.
-LEAST_WORDS = 30
+LEAST_WORDS = 24
 #: Long lines are cut after a word whose hash is the lowest among this many words on either side.
 SIDE = 4
 
