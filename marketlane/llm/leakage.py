@@ -4,6 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of template words are joined by hash with those of the benchmark, and
 what fills the placeholders must change consistently along a match: then the
 passage is the question itself or the same question with other parameters.
+Which words are names depends on capitals and stops, so windows of the plain
+words are joined too: they find a question written with other ones.
 """
 
 from __future__ import annotations
@@ -42,12 +44,15 @@ def _hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hashes(UNITS))
 
 
-def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words of a block, what fills the placeholders (0 for plain words), and where each text's words begin.
+def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a block, its template words, which of them are placeholders, and where each text's words begin.
 
     A capitalised word inside a sentence is a name. Marks and case are ignored otherwise.
     """
     lower = LOWER[data]
+    mark = np.flatnonzero(data == 0xE2)  # U+2000 to U+207F, such as curly quotes and dashes, have three bytes
+    mark = mark[data[mark + 1] & 0xFE == 0x80]
+    lower[mark[:, None] + np.arange(3)] = 32
     starts, ends = runs(lower, LETTER | DIGIT)
     words = Hasher(lower)(starts, ends)
     letters = np.concatenate([[0], np.cumsum(LETTER[data], dtype=np.int32)])
@@ -61,36 +66,40 @@ def template(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     name = inside & _UPPER[data[starts]]
     out = np.where(number, _NUMBER, np.where(name, _NAME, words))
     out[unit] = _UNIT
-    slots = np.where(number | name, words, _U(0))
-    slots[unit] = words[unit]
-    return out, slots, owners(bounds, starts)
+    return words, out, out != words, owners(bounds, starts)
 
 
 def template_windows(text: Column, sizes: list[int], wanted: HashFilter | None = None) -> Column:
-    """Windows of ``sizes`` template words with their place, hash and slot values.
+    """Windows of ``sizes`` words with their place, hash and slot values, as template and as plain words.
 
-    With ``wanted``, only windows whose hash it may hold. Without it, only windows of
+    Slot values are the words that fill placeholders, and 0 for other words. Documents'
+    windows, cut with ``wanted``, have all their words there, as the benchmark's windows
+    tell which count. A window without placeholders comes once. With ``wanted``, only windows whose hash it may hold. Without it, only windows of
     the full size, or the whole text as one window if it is shorter.
     """
     @F.arrow_udf(_WINDOWS)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for data, bounds in (block for texts in batches for block in text_blocks(texts)):
-            words, slots, first = template(data, bounds)
+            words, templates, filled, first = template(data, bounds)
+            slots = words if wanted is not None else np.where(filled, words, _U(0))
+            before = np.concatenate([[0], np.cumsum(filled)])
             text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
             found = []
             for size in sizes:
                 places = max(0, len(words) - size + 1)
-                total = np.full(places, size, _U)
-                for k in range(size):
-                    total = total * _U(0x9E3779B97F4A7C15) + words[k:places + k]
-                hashes = mix(total).astype(np.int64)
                 whole = text_of[:places] == text_of[size - 1:size - 1 + places]
-                if wanted is not None:
-                    whole &= wanted.may_hold(hashes)
-                elif size < WINDOW:
+                if wanted is None and size < WINDOW:
                     whole &= np.diff(first)[text_of[:places]] == size
-                found += [(text_of[a], size, a - first[text_of[a]], hashes[a], slots[a:a + size].astype(np.int64))
-                          for a in np.flatnonzero(whole)]
+                for kind in (templates, words):
+                    total = np.full(places, size, _U)
+                    for k in range(size):
+                        total = total * _U(0x9E3779B97F4A7C15) + kind[k:places + k]
+                    hashes = mix(total).astype(np.int64)
+                    taken = whole if wanted is None else whole & wanted.may_hold(hashes)
+                    if kind is words:
+                        taken = taken & (before[size:size + places] > before[:places])
+                    found += [(text_of[a], size, a - first[text_of[a]], hashes[a], slots[a:a + size].astype(np.int64))
+                              for a in np.flatnonzero(taken)]
             found.sort(key=lambda w: w[0])
             of, size, place, hashes, values = zip(*found) if found else [()] * 5
             windows = pa.StructArray.from_arrays(
@@ -110,7 +119,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = list(range(LEAST_WORDS, WINDOW + 1))
     items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
              .withColumn("windows", template_windows(F.col("text"), sizes))
-             .select("item_id", F.size("windows").alias("total"), F.explode("windows").alias("w"))
+             .select("item_id", F.size(F.array_distinct("windows.place")).alias("total"), F.explode("windows").alias("w"))
              .select("item_id", "total", F.col("w.size").alias("size"), F.col("w.place").alias("item_place"),
                      F.col("w.hash").alias("hash"), F.col("w.slots").alias("item_slots")))
     items = stored(items, "benchmark-windows")

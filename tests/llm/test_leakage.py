@@ -17,13 +17,25 @@ def test_copies_and_other_parameters(spark):
     items = spark.createDataFrame([(100, QUESTION, 0), (100, QUESTION, 0), (101, short, 0), (102, "Yes or no", 0), (103, None, 0),
                                    (None, FILLER, 0)], "item_id long, text string, doc_id long")
     found = {(r.doc_id, r.item_id): r for r in find_leaks(docs, items).collect()}
-    assert {(1, 100), (2, 100), (9, 100)} <= set(found)
+    assert {(1, 100), (2, 100), (7, 101), (9, 100)} <= set(found)
     assert not {i for i, _ in found} & {4, 5, 6, None}
     assert found[1, 100].same_values and not found[2, 100].same_values
     assert (3, 100) not in found
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_copies_with_other_capitals_and_marks(spark):
+    short = "How many legs has Ann's spider"
+    bare = QUESTION.replace(".", "").replace("?", "")
+    texts = [QUESTION.upper(), QUESTION.lower(), f"{FILLER} {bare} {FILLER}", f"{FILLER}, {short}",
+             f"{FILLER} “{short.replace("'", '’').upper()}”", FILLER.title()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(100, QUESTION), (101, short)], "item_id long, text string")
+    found = find_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 100), (1, 100), (2, 100), (3, 101), (4, 101)}
+    assert all(r.same_values and r.share <= 1 for r in found)
+
+
 def test_job_finds_every_verbatim_copy(spark, sf001):
     docs = {r.doc_id: " ".join(r.text.split()) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     items = {r.item_id: " ".join(r.text.split()) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
