@@ -133,8 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     runs_ = (hits.join(items, "hash")
              .groupBy("doc_id", "item_id", "total", (F.col("place") - F.col("item_place")).alias("shift"))
              .agg(F.count_distinct("item_place").alias("windows"), pairs.alias("pairs")))
-    consistent = ((F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
-                  & (F.size("pairs") == F.size(F.array_distinct("pairs.slots"))))
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))  # two values may get the same new one
     enough = F.least(F.lit(LEAST_WINDOWS), F.ceil(F.col("total") * LEAST_SHARE))
     same = F.forall("pairs", lambda p: p["item_slots"] == p["slots"])
     return (runs_.where(consistent & (F.col("windows") >= enough))

@@ -36,6 +36,14 @@ def test_copies_with_other_capitals_and_marks(spark):
     assert all(r.same_values and r.share <= 1 for r in found)
 
 
+def test_two_values_may_become_the_same(spark):
+    question = "Tom buys 5 apples and 3 pears at the market. How many pieces of fruit does he carry home?"
+    texts = [question.replace("5", "4").replace("3", "4"), FILLER]
+    docs = spark.createDataFrame([(i, f"{FILLER}. {t}") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(100, question)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.same_values) for r in found] == [(0, False)]
+
+
 def test_job_finds_every_verbatim_copy(spark, sf001):
     docs = {r.doc_id: " ".join(r.text.split()) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     items = {r.item_id: " ".join(r.text.split()) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").collect()}
