@@ -2,9 +2,10 @@
 
 Texts are cut into lines: at line feeds, and within long lines at places that
 depend on the words alone, so that a passage is cut alike wherever it stands.
-Documents that share a line hash are paired with the first document that has it,
-the pair is aligned by patience diff, and aligned common blocks are deleted from
-the later document.
+Neighbouring lines that just reach the least length of a passage form a run, and
+a run is deleted where an earlier document has the same one. Every longer passage
+is made up of such runs, whatever its order, place or number of copies in either
+document, and lines that only occur scattered over earlier documents stay.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from marketlane.llm.storage import HashFilter, stored
 from marketlane.llm.text import SPACE, Hasher, mix, owners, runs, small_batches, text_blocks
 from marketlane.sources.tables import read_table
 
-#: A common block of at least so many words is deleted.
+#: A common passage of at least so many words is deleted.
 LEAST_WORDS = 24
 #: Long lines are cut after a word whose hash is the lowest among this many words on either side.
 SIDE = 4
@@ -40,7 +41,7 @@ class Lines(NamedTuple):
 
 
 def cut_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
-    """Cut texts into lines. A line's hash covers its words and how often the text had the same line before."""
+    """Cut texts into lines. A line's hash covers its words."""
     starts, ends = runs(data, ~SPACE)
     if not len(starts):
         return Lines(*[np.empty(0, np.int64)] * 3, np.zeros(len(bounds), np.int64))
@@ -58,13 +59,7 @@ def cut_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
     place = np.arange(len(starts)) - at[np.cumsum(head) - 1]
     lines = np.add.reduceat(mix(hashes + place.astype(_U) * _U(0x9E3779B97F4A7C15)), at)
     first = owners(bounds, starts[at])
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    order = np.lexsort((lines, text))  # stable: equal lines of a text stay in order
-    again = np.concatenate([[False], (lines[order][1:] == lines[order][:-1]) & (text[order][1:] == text[order][:-1])])
-    since = np.arange(len(order))
-    times = np.empty(len(order), _U)
-    times[order] = since - np.maximum.accumulate(np.where(again, 0, since))
-    return Lines(mix(lines + times).astype(np.int64), np.diff([*at, len(starts)]), starts[at], first)
+    return Lines(mix(lines).astype(np.int64), np.diff([*at, len(starts)]), starts[at], first)
 
 
 def longest_rise(values: list[int]) -> list[int]:
@@ -81,48 +76,83 @@ def longest_rise(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def common_blocks(matches: list[dict], words: np.ndarray, least: int) -> list[tuple[int, int]]:
-    """Runs of lines, end exclusive, that align with earlier documents and have at least ``least`` words.
+class Runs(NamedTuple):
+    """Neighbouring lines ``starts[i]:ends[i]`` of a text."""
 
-    ``matches`` holds the place of each shared line here and in the first document that has it.
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, first: np.ndarray, least: int) -> tuple[Runs, Runs]:
+    """The shortest runs of at least ``least`` words from each line on, and those up to each line that differ from them.
+
+    Text ``i`` has lines ``first[i]:first[i + 1]``. The runs within any passage of that length cover all its lines.
     """
-    by_other: dict[tuple, list[tuple[int, int]]] = {}
-    for m in matches:
-        by_other.setdefault((m["other_id"], m["other_key"]), []).append((m["line"], m["other_line"]))
-    aligned = np.zeros(len(words) + 2, bool)
-    for pairs in by_other.values():
-        pairs.sort()
-        aligned[[pairs[i][0] + 1 for i in longest_rise([other for _, other in pairs])]] = True
-    edges = np.flatnonzero(aligned[1:] != aligned[:-1])
-    return [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if words[a:b].sum() >= least]
-
-
-def line_hashes(text: Column) -> Column:
-    @F.arrow_udf("array<long>")
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    hasher = Hasher(hashes.astype(_U))
+    low, high = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
+    starts = np.arange(len(words))
+    ends = np.searchsorted(total, total[:-1] + least)
+    fits = ends <= high
+    onward = starts[fits], ends[fits]
+    ends = starts + 1
+    starts = np.searchsorted(total, total[1:] - least, "right") - 1
+    fits = starts >= low
+    starts, ends = starts[fits], ends[fits]
+    differ = total[ends - 1] - total[starts] >= least  # a shorter run from the same line would do
+    upto = starts[differ], ends[differ]
+    return tuple(Runs(a, b, hasher(a, b).astype(np.int64)) for a, b in (onward, upto))
+
+
+def text_lines(text: Column) -> Column:
+    """The hash and the number of words of each line."""
+    @F.arrow_udf("struct<hashes: array<long>, words: array<int>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in (block for texts in batches for block in text_blocks(texts)):
             lines = cut_lines(*block)
-            yield pa.ListArray.from_arrays(pa.array(lines.first, pa.int32()), pa.array(lines.hashes))
+            first = pa.array(lines.first, pa.int32())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(first, pa.array(lines.hashes)),
+                                              pa.ListArray.from_arrays(first, pa.array(lines.words, pa.int32()))],
+                                             ["hashes", "words"])
     return cut(text)
 
 
-def _shared_lines(found: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, line, hash)`` of the lines that more than one document may have."""
-    lines = found.select("doc_id", F.explode("lines").alias("hash"))
-    spread = lines.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    repeated = HashFilter(spread.where("low < high").select("hash"))
+def _flat(hashes: pa.ListArray, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    first = hashes.offsets.to_numpy().astype(np.int64)
+    return (hashes.flatten().to_numpy(zero_copy_only=False), words.flatten().to_numpy(zero_copy_only=False), first - first[0])
 
-    @F.arrow_udf("array<struct<line: int, hash: long>>")
-    def pick(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _shared_runs(found: DataFrame, least: int) -> DataFrame:
+    """``(doc_id, text_key, line, size, hash)`` of the runs that more than one document may have."""
+    @F.arrow_udf("array<long>")
+    def onward(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lists in batches:
-            offsets, hashes = lists.offsets.to_numpy(), lists.flatten().to_numpy(zero_copy_only=False)
-            offsets = offsets - offsets[0]
-            at = np.flatnonzero(repeated.may_hold(hashes))
-            place = at - offsets[np.searchsorted(offsets, at, "right") - 1]
-            rows = pa.StructArray.from_arrays([pa.array(place, pa.int32()), pa.array(hashes[at])], ["line", "hash"])
-            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(at, offsets), pa.int32()), rows)
+            hashes, words, first = _flat(*lists)
+            runs_, _ = shortest_runs(hashes, words, first, least)
+            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(runs_.starts, first), pa.int32()), pa.array(runs_.hashes))
 
-    return found.select("doc_id", "text_key", F.explode(pick("lines")).alias("at")).select("doc_id", "text_key", "at.*")
+    spread = (found.select("doc_id", F.explode(onward("hashes", "words")).alias("hash"))
+              .groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    repeated = HashFilter(spread.where("low < high").select("hash"))
+
+    @F.arrow_udf("array<struct<line: int, size: int, hash: long>>")
+    def pick(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for lists in batches:
+            hashes, words, first = _flat(*lists)
+            onward_, upto = shortest_runs(hashes, words, first, least)
+            held = np.zeros(len(words), bool)
+            held[onward_.starts] = repeated.may_hold(onward_.hashes)
+            # Documents that share a run share the shortest one from its first line, too.
+            starts, ends, keys = (np.concatenate([a[held[onward_.starts]], b[held[upto.starts]]]) for a, b in zip(onward_, upto))
+            order = np.argsort(starts, kind="stable")
+            starts, ends, keys = starts[order], ends[order], keys[order]
+            place = starts - first[np.searchsorted(first, starts, "right") - 1]
+            rows = pa.StructArray.from_arrays([pa.array(place, pa.int32()), pa.array(ends - starts, pa.int32()), pa.array(keys)],
+                                              ["line", "size", "hash"])
+            yield pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, first), pa.int32()), rows)
+
+    return found.select("doc_id", "text_key", F.explode(pick("hashes", "words")).alias("at")).select("doc_id", "text_key", "at.*")
 
 
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -134,15 +164,13 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     """
     key = F.xxhash64("text")
     found = stored(small_batches(docs).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-                   .select("doc_id", key.alias("text_key"), line_hashes(F.col("text")).alias("lines")), "lines")
-    shared = stored(_shared_lines(found), "shared-lines")
-    place = F.struct("doc_id", "text_key", "line")
-    first = shared.groupBy("hash").agg(F.min(place).alias("first"))
-    match = F.struct("line", F.col("first.doc_id").alias("other_id"), F.col("first.text_key").alias("other_key"),
-                     F.col("first.line").alias("other_line"))
-    matches = (shared.join(first, "hash").where(F.col("first.doc_id") < F.col("doc_id"))
-               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), match.alias("match")).distinct()
-               .groupBy("_id", "_key").agg(F.collect_list("match").alias("_matches")))  # at most one a line
+                   .select("doc_id", key.alias("text_key"), text_lines(F.col("text")).alias("lines"))
+                   .select("doc_id", "text_key", "lines.*"), "lines")
+    shared = stored(_shared_runs(found, least_words), "shared-runs")
+    first = shared.groupBy("hash").agg(F.min("doc_id").alias("other_id"))
+    matches = (shared.join(first, "hash").where(F.col("other_id") < F.col("doc_id"))
+               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.struct("line", "size", "other_id").alias("match"))
+               .distinct().groupBy("_id", "_key").agg(F.collect_list("match").alias("_matches")))  # at most two a line
 
     @F.arrow_udf("struct<text: string, removed_words: int, copied_from: array<long>>")
     def remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -157,15 +185,17 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
                         continue
                     words = lines.words[lines.first[i]:lines.first[i + 1]]
                     starts = [*lines.starts[lines.first[i]:lines.first[i + 1]].tolist(), int(bounds[i + 1]) - 1]
-                    blocks = common_blocks(matched, words, least_words)
+                    gone = np.zeros(len(words) + 2, bool)
+                    for m in matched:
+                        gone[m["line"] + 1:m["line"] + m["size"] + 1] = True
+                    edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
                     kept, at = [], int(bounds[i])
-                    for a, b in blocks:
+                    for a, b in zip(edges[::2], edges[1::2]):
                         kept.append(data[at:starts[a]].tobytes())
                         at = starts[b]
                     kept.append(data[at:bounds[i + 1] - 1].tobytes())
-                    gone = {k for a, b in blocks for k in range(a, b)}
-                    out.append({"text": b"".join(kept).decode(), "removed_words": sum(int(words[k]) for k in gone),
-                                "copied_from": sorted({m["other_id"] for m in matched if m["line"] in gone})})
+                    out.append({"text": b"".join(kept).decode(), "removed_words": int(words[gone[1:-1]].sum()),
+                                "copied_from": sorted({m["other_id"] for m in matched})})
                 row += len(bounds) - 1
             yield pa.array(out, pa.struct({"text": pa.string(), "removed_words": pa.int32(),
                                            "copied_from": pa.list_(pa.int64())}))

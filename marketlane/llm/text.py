@@ -111,12 +111,13 @@ def runs(data: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Hasher:
-    """64-bit hashes of any byte ranges of one block, each in constant time."""
+    """64-bit hashes of any ranges of one block's bytes, or of an array of hashes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
         up, self._down = _Powers.upto(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, _U)
-        np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self._sums[1:])
+        values = _BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * up[:len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(_U))

@@ -59,6 +59,15 @@ def test_passages_go_from_later_documents(spark):
     assert got[7].text == "" and got[13].text == ""
 
 
+def test_passages_go_in_any_order_and_number(spark):
+    one, two, own = (" ".join(words(seed, 50)) for seed in (40, 41, 42))
+    texts = {1: f"{one}\n{own}\n{two}", 2: f"{two}\nkept\n{one}", 3: f"{one}\nleft\n{one}\nleft too\n{one}"}
+    got = {r.doc_id: r for r in remove_repeated_passages(
+        spark.createDataFrame([(i, t, 1, "x") for i, t in texts.items()], SCHEMA)).collect()}
+    assert [got[i].text for i in texts] == [texts[1], "kept\n", "left\nleft too\n"]
+    assert [(got[i].removed_words, got[i].copied_from) for i in texts] == [(0, []), (100, [1]), (150, [1])]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
