@@ -68,6 +68,26 @@ def test_passages_go_in_any_order_and_number(spark):
     assert [(got[i].removed_words, got[i].copied_from) for i in texts] == [(0, []), (100, [1]), (150, [1])]
 
 
+def test_only_lines_that_stand_together_in_one_earlier_document_go(spark):
+    rng, least = random.Random(7), 14
+    kinds = [" ".join(words(60 + n, n)) for n in range(1, 9)]
+    docs = [[rng.randrange(8) for _ in range(14)] for _ in range(60)]
+
+    def left(i):
+        gone = set()
+        for a in range(14):
+            for b in range(a + 1, 15):
+                run = docs[i][a:b]
+                if sum(k + 1 for k in run) >= least and any(run == d[c:c + b - a] for d in docs[:i] for c in range(15 - b + a)):
+                    gone.update(range(a, b))
+        return [kinds[k] for n, k in enumerate(docs[i]) if n not in gone]
+
+    rows = [(i, "\n".join(kinds[k] for k in d), 1, "x") for i, d in enumerate(docs)]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), least).collect()}
+    assert [got[i].split("\n") if got[i] else [] for i in got] == [[*left(i), *[""] * got[i].endswith("\n")] for i in got]
+    assert 0 < sum(got[i] != r[1] for i, r in enumerate(rows)) < 60
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
