@@ -3,7 +3,8 @@
 Emails, network addresses, card and phone numbers are found by pattern. The words
 around them are then weighed by information theory: a word that the corpus uses
 almost only near one protected value says who is meant, even once the value is
-gone. Words above a disclosure threshold are generalised or removed as well.
+gone. Words above a disclosure threshold are generalised or removed as well,
+wherever the corpus has them.
 
 Everything is expressed with built-in column functions.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.llm.storage import stored
+from marketlane.llm.storage import HashFilter, stored
 from marketlane.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -97,6 +98,10 @@ def _piece(text: Column, span: Column) -> Column:
     return F.lower(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
 
 
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """``(value, term, disclosure)`` for the words that reveal a protected value too well.
 
@@ -108,8 +113,7 @@ def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
              .agg(F.count_distinct("context").alias("contexts"), F.count_distinct(F.struct("doc_id", "text_key")).alias("both"))
              .where(F.col("contexts") >= LEAST_CONTEXTS))
     values = near.groupBy("value").agg(F.count_distinct(F.struct("doc_id", "text_key")).alias("with_value"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = docs.select(F.explode(_distinct_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     total = docs.agg(F.count("*").alias("total"))
     share = (F.log(F.col("both") * F.col("total") / (F.col("with_term") * F.col("with_value")))
              / F.log(F.col("total") / F.col("with_value")))
@@ -118,11 +122,33 @@ def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
             .select("value", "term", share.alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
 
 
+def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(_id, _key, terms)`` with every place of the ``terms`` in the texts that have any.
+
+    Bitmaps rule out most other words and texts before they are shuffled.
+    """
+    spark = docs.sparkSession
+    listed = HashFilter(terms.select(F.xxhash64("term")), bits=24).column(spark, F.xxhash64("term"))
+    held = stored(docs.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
+                              F.explode(_distinct_words(F.col("text"))).alias("term"))
+                  .where(listed).join(terms, "term")
+                  .groupBy("_id", "_key").agg(F.collect_set(F.struct("term", "disclosure")).alias("held")), "revealing-words")
+    having = HashFilter(held.select("_key"), bits=24).column(spark, F.col("text_key"))
+    disclosure = F.map_from_entries("held")
+    spans = pattern_spans(F.col("text"), WORD, TERM, lambda m: F.map_contains_key(F.col("held"), F.lower(m)))
+    weighed = F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
+        F.element_at("held", _piece(F.col("text"), s)).alias("disclosure")))
+    return (docs.where(having).join(held, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+            .withColumn("held", disclosure).withColumn("spans", spans)
+            .select("_id", "_key", weighed.alias("terms")).groupBy("_id", "_key").agg(F.first("terms").alias("terms")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, identifiers, terms)`` for every row of ``docs``.
 
     ``identifiers`` are the patterned spans and ``terms`` the spans of disclosing
-    words with their ``disclosure``, both in order of place. ``text_key`` is a hash
+    words with their ``disclosure``, near an identifier or not, both in order of place. ``text_key`` is a hash
     of the text and tells rows apart that share an id. A null text counts as empty
     and has no spans; repeated rows each get theirs.
     """
@@ -131,22 +157,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.withColumn("identifiers", identifier_spans(F.col("text")))
     nearby = F.transform("identifiers", lambda s: F.struct(
         F.xxhash64(_piece(F.col("text"), s)).alias("value"),
-        F.transform(_words_near(F.col("text"), F.col("identifiers"), s), lambda w: F.struct(
-            _piece(F.col("text"), w).alias("term"), w["start"].alias("start"), w["end"].alias("end"))).alias("words")))
+        F.transform(_words_near(F.col("text"), F.col("identifiers"), s), lambda w: _piece(F.col("text"), w)).alias("words")))
     found = stored(found.select("doc_id", "text_key", "identifiers", nearby.alias("nearby")), "personal-data")
 
     near = (found.select("doc_id", "text_key", F.explode("nearby").alias("near"))
-            .select("doc_id", "text_key", "near.value", F.xxhash64("near.words.term").alias("context"),
-                    F.explode("near.words").alias("word"))
-            .select("doc_id", "text_key", "value", "context", "word.*"))
-    flagged = (near.join(disclosing_terms(docs, near), ["value", "term"])
-               .groupBy("doc_id", "text_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-               .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-               .agg(F.array_sort(F.collect_list(F.struct("start", F.lit(TERM).alias("kind"), "end", "disclosure")))
-                    .alias("terms")))
+            .select("doc_id", "text_key", "near.value", F.xxhash64("near.words").alias("context"),
+                    F.explode("near.words").alias("term")))
+    terms = stored(disclosing_terms(docs, near).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "disclosing-terms")
+    flagged = term_spans(docs, terms)
+    apart = F.filter("terms", lambda t: ~F.exists("identifiers", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     none = F.array().cast("array<struct<start: int, kind: int, end: int, disclosure: double>>")
     return (found.join(flagged, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
-            .select("doc_id", "text_key", "identifiers", F.coalesce("terms", none).alias("terms")))
+            .select("doc_id", "text_key", "identifiers", F.coalesce(apart, none).alias("terms")))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.session import fresh_dir
@@ -36,6 +37,12 @@ class HashFilter:
         for page in pages:  # pages of 4 KB, 2**bits / 8 bytes in all
             self._bits[(page["page"] - 1) * 4096:][:4096] = np.frombuffer(page["bits"], np.uint8)
 
+    def column(self, spark: SparkSession, hashes: Column) -> Column:
+        """``may_hold`` as a built-in expression, for use in ``where``."""
+        bits = spark.createDataFrame(pa.table({"bits": pa.array([self._bits.view(np.int64)])})).scalar()
+        place = hashes.bitwiseAND(F.lit(self._mask))
+        return F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
+
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         place = hashes.astype(np.int64) & self._mask
         return (self._bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)

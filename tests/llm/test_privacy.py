@@ -65,6 +65,16 @@ def test_words_that_reveal_a_value(spark):
     assert clean[5] == filler
 
 
+def test_revealing_words_go_wherever_they_stand(spark):
+    filler = "the river runs past old stone walls toward quiet fields"
+    texts = [f"Write to Quillon {w} via quil@ex.org {w} the river. {filler * 5} Quillon" for w in ("today", "later", "again")]
+    texts += [f"{filler} QUILLON, quillon@other.org"] + [filler] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitise(docs.union(docs.limit(1))).collect()}
+    assert not [t for t in clean.values() if "quillon" in t.lower()]
+    assert clean[3].startswith(filler) and clean[3].endswith("[email]") and clean[9] == filler
+
+
 def test_repeated_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(1, "a@b.cd"), (1, "a@b.cd"), (1, "none"), (None, "x 1.1.1.1"), (2, None)],
                                  "doc_id long, text string")
