@@ -20,6 +20,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A key counts as busy when it has more than one in so many of all rows, so there are fewer busy keys than this.
+BUSY = 1000
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``keyed``, which has one row a key and in ``_rows`` how many of the ``total`` rows share it.
+
+    The few busy keys are broadcast, so the rows of none of them meet in one task.
+    """
+    busy = keyed.where(F.col("_rows") * BUSY > total)
+    others = keyed.where(F.col("_rows") * BUSY <= total)
+    return (rows.join(F.broadcast(busy.select(key)), key, "left_anti").join(others, key)
+            .unionByName(rows.join(F.broadcast(busy), key)).drop("_rows"))
+
+
 class HashFilter:
     """A bitmap of fixed size that says which 64-bit hashes may be in a set.
 
