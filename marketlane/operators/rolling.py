@@ -1,4 +1,4 @@
-"""Rolling, expanding and time-span statistics of a series' close.
+"""Rolling and time-span statistics of a series' close.
 
 The eight statistics over a frame of closes: maximum, minimum, mean, range
 (maximum minus minimum), interpolated median, sample standard deviation,
@@ -9,14 +9,10 @@ skewness and kurtosis are null at zero variance (Spark's behaviour).
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketlane.functions.stats import array_median
 from marketlane.functions.timefmt import epoch_to_seconds
@@ -30,27 +26,16 @@ PLAIN_NAMES = ["max_close", "min_close", "avg_close", "range_close",
 
 
 def close_stats(df: DataFrame, frame: Window, value: str = "c",
-                names: Sequence[str] = ROLLING_NAMES, with_median: bool = True,
-                median_by_sort: bool = True) -> DataFrame:
-    """Add the eight frame statistics of ``value`` under ``names``.
-
-    For short frames the median sorts the frame's values; for growing frames
-    ``median_by_sort=False`` uses the ``percentile`` aggregate, which keeps a
-    count per distinct value instead of copying the frame for every row.
-    """
+                names: Sequence[str] = ROLLING_NAMES) -> DataFrame:
+    """Add the eight frame statistics of ``value`` under ``names``. Frames are short: the median sorts their values."""
     x = nan_to_null(value)
     mx, mn, avg, rng, med, std, skew, kurt = names
     out = (df.withColumn("_x", x)
              .withColumn(mx, F.max("_x").over(frame))
              .withColumn(mn, F.min("_x").over(frame))
              .withColumn(avg, F.avg("_x").over(frame))
-             .withColumn(rng, F.col(mx) - F.col(mn)))
-    if with_median and median_by_sort:
-        out = out.withColumn(med, array_median(F.array_sort(F.collect_list("_x").over(frame))))
-    elif with_median:
-        out = out.withColumn(med, F.percentile("_x", 0.5).over(frame))
-    else:
-        out = out.withColumn(med, F.lit(None).cast("double"))
+             .withColumn(rng, F.col(mx) - F.col(mn))
+             .withColumn(med, array_median(F.array_sort(F.collect_list("_x").over(frame)))))
     return (out.withColumn(std, F.stddev_samp("_x").over(frame))
                .withColumn(skew, F.skewness("_x").over(frame))
                .withColumn(kurt, F.kurtosis("_x").over(frame))
@@ -82,61 +67,6 @@ def feature_table(bars: DataFrame, size: int = 6, keys: Sequence[str] = SERIES_K
         *ROLLING_NAMES)
 
 
-def _running_medians(values: np.ndarray) -> np.ndarray:
-    """Median of every prefix, skipping NaN, with two heaps: O(n log n)."""
-    low: list[float] = []   # max-heap of the lower half, negated
-    high: list[float] = []  # min-heap of the upper half
-    out = np.full(len(values), np.nan)
-    for i, x in enumerate(values):
-        if not np.isnan(x):
-            if low and x > -low[0]:
-                heapq.heappush(high, x)
-            else:
-                heapq.heappush(low, -x)
-            if len(low) > len(high) + 1:
-                heapq.heappush(high, -heapq.heappop(low))
-            elif len(high) > len(low):
-                heapq.heappush(low, -heapq.heappop(high))
-        if low:
-            out[i] = -low[0] if len(low) > len(high) else 0.5 * (-low[0]) + 0.5 * high[0]
-    return out
-
-
-def expanding_median(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, value: str = "c",
-                     name: str = "median_close") -> DataFrame:
-    """Running interpolated median of ``value`` per series, by ``t``; returns keys, ``t``, ``name``.
-
-    A grouped Arrow UDF per series keeps two heaps, so each bar costs
-    ``O(log n)`` instead of re-sorting its whole prefix.
-    """
-    key_fields = [f for f in bars.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("t", T.LongType()), T.StructField(name, T.DoubleType())])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        vals = pdf[value].astype("float64").to_numpy(na_value=np.nan)
-        out = pdf[[*keys, "t"]].copy()
-        out[name] = _running_medians(vals)
-        return out
-    return bars.select(*keys, "t", value).groupBy(*keys).applyInPandas(run, schema)
-
-
-def expanding_close_stats(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
-                          with_median: bool = True) -> DataFrame:
-    """The statistics from the start of each series up to each bar.
-
-    Seven statistics are incremental window aggregates over the growing frame;
-    the median comes from ``expanding_median`` and is joined back by key.
-    """
-    w = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    stats = close_stats(bars, w, "c", PLAIN_NAMES, with_median=False)
-    if not with_median:
-        return stats
-    med = expanding_median(bars, keys, "c", "_med")
-    return (stats.drop(PLAIN_NAMES[4]).join(med, [*keys, "t"])
-                 .withColumn(PLAIN_NAMES[4], F.col("_med")).drop("_med"))
-
-
 def time_span_close_stats(bars: DataFrame, span_ms: int = 86_400_000,
                           keys: Sequence[str] = SERIES_KEYS, block_spans: int = 64,
                           ahead_ms: int = 0) -> DataFrame:

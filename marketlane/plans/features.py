@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.operators import rolling
-from marketlane.operators.series import series_bars
+from marketlane.operators import expanding, rolling
+from marketlane.operators.series import DEFAULT_BLOCK_BARS, series_bars
 from marketlane.schemas import SERIES_KEYS
 from marketlane.sources import tables
 
@@ -18,11 +18,16 @@ def rolling_features(spark: SparkSession, root: str, size: int = 6) -> DataFrame
 
 def expanding_features(spark: SparkSession, root: str) -> DataFrame:
     """The eight close statistics from the start of each series up to each bar."""
-    sb = series_bars(tables.bars(spark, root)).drop("_block")
-    out = rolling.expanding_close_stats(sb)
+    out = expanding.expanding_close_stats(series_bars(tables.bars(spark, root)))
     return out.select(*SERIES_KEYS, "t", "c", *rolling.PLAIN_NAMES)
 
 
+def expanding_moments_blocked(spark: SparkSession, root: str, block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
+    """The expanding statistics but for the median, in time blocks of about ``block_bars`` bars."""
+    out = expanding.expanding_moments(series_bars(tables.bars(spark, root), block_bars=block_bars))
+    return out.select(*SERIES_KEYS, "t", "c", *expanding.MOMENT_NAMES)
+
+
 def time_range_features(spark: SparkSession, root: str, span_ms: int = 86_400_000) -> DataFrame:
     """The eight close statistics over a trailing span of time, so gaps shrink the frame."""
     sb = series_bars(tables.bars(spark, root))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlane.functions.naming import is_pair, raw_file_name, ticker_slug
 from marketlane.functions.timefmt import iso_date_text, normalize_date
 from marketlane.operators import profile
+from marketlane.operators.intervals import fewest_ranges
 from marketlane.operators.rolling import feature_table
 from marketlane.operators.series import series_bars
 from marketlane.plans.store import overwrite_series
@@ -111,6 +112,23 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
                     bars.alias("bars"), outcome.alias("outcome"))
 
 
+def fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The days asked for per series as the fewest ranges, each fetched already or to be fetched again.
+
+    A request succeeded when it has a successful reply, was never refused, and all its
+    successful replies can be read.
+    """
+    pages = replies.parsed_replies(tables.bar_pages(spark, root))
+    answered = pages.groupBy("request_id").agg(F.bool_or("_ok").alias("_answered")).join(replies.request_status(pages), "request_id")
+    done = F.coalesce(F.col("_answered") & (F.col("_unauth") == 0) & (F.col("_malformed") == 0), F.lit(False))
+    asked = (tables.bar_requests(spark, root).join(answered, "request_id", "left")
+             .select(*REQUEST_KEYS, normalize_date("start_text").alias("first"), normalize_date("end_text").alias("last"),
+                     done.alias("fetched")))
+    return fewest_ranges(asked, REQUEST_KEYS, "fetched").select(
+        *REQUEST_KEYS, F.col("first").alias("start_date"), F.col("last").alias("end_date"),
+        (F.datediff("last", "first") + 1).cast("bigint").alias("days"), "fetched")
+
+
 def stock_bar_scan(spark: SparkSession, root: str) -> DataFrame:
     """Daily share bars from the first successful reply of each share request, no paging."""
     req = (tables.bar_requests(spark, root)

@@ -39,3 +39,7 @@ def author_hits(spark: SparkSession, root: str) -> DataFrame:
 
 def work_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "work_pages")
+
+
+def trading_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "trading_sessions")

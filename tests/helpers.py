@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["bars", "ticks", "bar_requests", "bar_pages", "author_queries", "author_hits", "work_pages"]
+TABLES = ["bars", "ticks", "bar_requests", "bar_pages", "author_queries", "author_hits", "work_pages",
+          "trading_sessions"]
 
 
 class Rows:

@@ -1,9 +1,9 @@
 import pytest
 
-from marketlane.plans import bars, features, ingest, reference_sql, reference_sql_names, ticks
+from marketlane.plans import bars, features, ingest, market, reference_sql, reference_sql_names, ticks
 from tests.helpers import assert_frames_match, collect, duck
 
-MODULES = [features, bars, ticks, ingest]
+MODULES = [features, bars, ticks, ingest, market]
 
 
 def job(name):

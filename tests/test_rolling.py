@@ -107,26 +107,6 @@ def test_rolling_features_match_reference_sql(spark, sf001):
     assert_frames_match(got, want, key=["symbol", "multiplier", "timespan", "timestamp"])
 
 
-def test_expanding_median_matches_sorting(spark):
-    import random
-    random.seed(3)
-    closes = [random.choice([None, float("nan")]) if random.random() < 0.1 else random.random()
-              for _ in range(200)]
-    out = rolling.expanding_close_stats(series_bars(make_bars(spark, closes)).drop("_block"))
-    got = [r.median_close for r in out.orderBy("t").collect()]
-    seen = []
-    for c, g in zip(closes, got):
-        if c is not None and not math.isnan(c):
-            seen.append(c)
-        if not seen:
-            assert g is None or math.isnan(g)
-            continue
-        s = sorted(seen)
-        m = len(s)
-        want = s[m // 2] if m % 2 else 0.5 * (s[m // 2 - 1] + s[m // 2])
-        assert g == pytest.approx(want)
-
-
 def test_entropy_of_equal_volumes_is_log_of_count(spark):
     df = series_bars(make_bars(spark, [1.0] * 8))
     out = rolling.volume_entropy(df).orderBy("t").collect()
