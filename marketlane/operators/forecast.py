@@ -2,42 +2,40 @@
 
 Windows stay partitioned in Spark; each task converts its Arrow batches to
 arrays and runs the NumPy kernel in ``lstm``. Only model weights (a few
-thousand numbers) travel: broadcast to the tasks, and back to the driver
-once per epoch. Training is data-parallel with parameter averaging: every
-stretch of up to ``STRETCH`` windows of one series runs plain SGD over its batches
-in order, and the epoch's model is the window-weighted mean of the stretches'
-models (Zinkevich et al. 2010; McMahan et al. 2017). Stretches depend on the
-windows alone, so any cluster trains the same model.
+thousand numbers) travel. Training is synchronous gradient descent: every step is
+a small Spark job whose tasks compute the gradients of the next batches, and their sum
+changes the one model there is. Batches and their order depend on the windows
+alone, so any cluster trains the same model, and a lost executor costs part of a step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlane.operators import lstm
+from marketlane.operators.ranks import with_positions
 from marketlane.schemas import SERIES_KEYS
-from marketlane.session import shared_root
+from marketlane.session import fresh_dir
 
 WINDOW_KEYS = [*SERIES_KEYS, "window_id"]
-#: Windows of one series that are learned from in one go.
-STRETCH = 4096
-UNIT_KEYS = [*SERIES_KEYS, "stretch"]
+#: Batches whose gradients are added up in one step, and tasks that share them.
+TOGETHER, TASKS = 64, 16
+STEP_SCHEMA = pa.schema({"place": pa.int64(), "window_id": pa.int64(), "key": pa.string(), "x": pa.list_(pa.float64()),
+                         "y": pa.list_(pa.float64())})
 
 
 def _stack(col: pd.Series) -> np.ndarray:
     return np.array([np.stack([np.asarray(r, dtype=float) for r in w]) for w in col], dtype=float)
 
 
-def _keys(pdf: pd.DataFrame) -> list[str]:
-    return [f"{a}|{b}|{c}|{d}" for a, b, c, d in zip(pdf["symbol"], pdf["multiplier"], pdf["timespan"],
-                                                      pdf["window_id"])]
-
-
 def complete_windows(windows: DataFrame) -> DataFrame:
     """Windows whose inputs and targets hold no null."""
     def has_null(col):
@@ -120,45 +118,74 @@ def squared_error(windows: DataFrame, params: dict[str, np.ndarray]) -> tuple[fl
     return (r[0] or 0.0), int(r[1] or 0)
 
 
-def prepare_training(windows: DataFrame) -> tuple[DataFrame, int]:
-    """Group windows into stretches of their series and store them for the epochs.
+class TrainingSet(NamedTuple):
+    """Windows stored by training step: place of the batch in the step, and flattened values."""
 
-    The checkpoint keeps the grouping, so epochs need no shuffle, and survives
-    lost executors.
-    """
-    shared_root(windows.sparkSession)
-    stretch = F.floor(F.col("window_id") / STRETCH).alias("stretch")
-    grouped = (windows.select(*WINDOW_KEYS, stretch, "inputs", "targets")
-               .repartition(*UNIT_KEYS).sortWithinPartitions(*UNIT_KEYS).checkpoint())
-    return grouped, grouped.count()
+    spark: SparkSession
+    folder: str
+    windows: int
+    steps: int
 
+    def step(self, number: int) -> DataFrame:
+        return self.spark.read.schema("place long, window_id long, key string, x array<double>, y array<double>").parquet(
+            f"{self.folder}/step={number}")
 
-def train_epoch(windows: DataFrame, params: dict[str, np.ndarray], batch: int = 64,
-                lr: float = 0.001, teacher_force: float = 0.7) -> tuple[dict[str, np.ndarray], float, int]:
-    """One epoch: SGD over every stretch from the same start, then the window-weighted mean of the models."""
-    bc = windows.sparkSession.sparkContext.broadcast(lstm.flatten(params))
-    feats, hidden = params["enc_wx"].shape[0], params["enc_wh"].shape[0]
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("window_id", ignore_index=True)
-        p = lstm.unflatten(bc.value, feats, hidden)
-        newp, loss_sum, count = lstm.sgd_pass(p, _stack(pdf["inputs"]), _stack(pdf["targets"]), _keys(pdf),
-                                              batch, lr, teacher_force)
-        values = np.concatenate([[count, loss_sum], count * lstm.flatten(newp)])
-        return pd.DataFrame({"place": np.arange(len(values)), "value": values})
-    sums = (windows.groupBy(*UNIT_KEYS).applyInPandas(run, "place int, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).toPandas())  # one row a weight
-    if sums.empty:
-        return params, float("nan"), 0
-    total, loss, *weights = sums.sort_values("place")["value"]
-    return lstm.unflatten(np.array(weights) / total, feats, hidden), loss / total, int(total)
+def prepare_training(windows: DataFrame, batch: int = 64, together: int = TOGETHER, tasks: int = TASKS) -> TrainingSet:
+    """Put complete windows into batches of their series, in order, and ``together`` batches into each step.
+
+    The first batches of all series come first, then the second ones. Each step lies in a folder of its own, a
+    batch wholly in one of its files, so that epochs need no shuffle.
+    """
+    placed = with_positions(windows.select(*WINDOW_KEYS, "inputs", "targets"), SERIES_KEYS, ["window_id"])
+    placed = placed.withColumn("batch", F.floor(F.col("_pos") / batch))
+    order = with_positions(placed.select(*SERIES_KEYS, "batch").distinct().withColumn("all", F.lit(0)), ["all"], ["batch", *SERIES_KEYS])
+    order = order.select(*SERIES_KEYS, "batch", F.floor(F.col("_pos") / together).alias("step"), (F.col("_pos") % together).alias("place"))
+    rows = (placed.join(order, [*SERIES_KEYS, "batch"])
+            .select("step", "place", "window_id", F.concat_ws("|", *SERIES_KEYS, "batch").alias("key"),
+                    F.flatten("inputs").alias("x"), F.flatten("targets").alias("y")))
+    folder = fresh_dir(windows.sparkSession, "training")
+    (rows.repartitionById(tasks, (F.col("place") % tasks).cast("int")).sortWithinPartitions("step", "place", "window_id")
+     .write.partitionBy("step").parquet(folder))
+    count, last = placed.count(), order.agg(F.max("step")).first()[0]
+    return TrainingSet(windows.sparkSession, folder, count, 0 if last is None else last + 1)
+
+
+def summed_gradients(rows: DataFrame, params: dict[str, np.ndarray], teacher_force: float) -> np.ndarray:
+    """Loss times windows, windows, and the sum of all batches' gradients; each task sends one row of them."""
+    weights, feats, hidden = lstm.flatten(params), params["enc_wx"].shape[0], params["enc_wh"].shape[0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, STEP_SCHEMA)  # a task's share of one step
+        place = table["place"].to_numpy()
+        x, y = (pc.list_flatten(table[c]).to_numpy().reshape(len(table), -1, feats) for c in ("x", "y"))
+        edges = [0, *np.flatnonzero(np.diff(place)) + 1, len(place)]
+        out, p = np.zeros(len(weights) + 2), lstm.unflatten(weights, feats, hidden)
+        for a, b in zip(edges, edges[1:]):
+            forced = lstm.forcing_mask(table["key"][a].as_py(), y.shape[1], teacher_force)
+            loss, g = lstm.loss_and_grads(p, x[a:b], y[a:b], forced)
+            out += np.concatenate([[loss * (b - a), b - a], lstm.flatten(g)])
+        yield pa.RecordBatch.from_arrays([pa.array([out], pa.list_(pa.float64()))], ["sums"])
+
+    return np.sum([r["sums"] for r in rows.mapInArrow(run, "sums array<double>").collect()], axis=0)
+
+
+def train_epoch(train: TrainingSet, params: dict[str, np.ndarray], lr: float = 0.001,
+                teacher_force: float = 0.7) -> tuple[dict[str, np.ndarray], float]:
+    """One epoch of gradient descent over all steps; returns the model and the mean loss over the batches' windows."""
+    feats, hidden, loss = params["enc_wx"].shape[0], params["enc_wh"].shape[0], 0.0
+    for number in range(train.steps):
+        total = summed_gradients(train.step(number), params, teacher_force)
+        params = lstm.unflatten(lstm.flatten(params) - lr * total[2:], feats, hidden)
+        loss += float(total[0])
+    return params, loss / train.windows if train.windows else float("nan")
 
 
 def fit(spark: SparkSession, train: DataFrame, epochs: int = 10, batch: int = 64, lr: float = 0.001,
         teacher_force: float = 0.7, hidden: int = 32, features: int = 6, seed: int = 0,
         test: DataFrame | None = None) -> tuple[dict[str, np.ndarray], list[dict]]:
     """Train for ``epochs``; returns the model and one loss record per epoch."""
-    windows, n = prepare_training(complete_windows(train))
+    prepared = prepare_training(complete_windows(train), batch)
     test_ready = None
     n_test = 0
     if test is not None:
@@ -167,8 +194,8 @@ def fit(spark: SparkSession, train: DataFrame, epochs: int = 10, batch: int = 64
     params = lstm.init_params(features, hidden, seed)
     history = []
     for epoch in range(1, epochs + 1):
-        params, train_mse, _ = train_epoch(windows, params, batch, lr, teacher_force)
-        rec = {"epoch": epoch, "windows": n, "train_mse": train_mse}
+        params, train_mse = train_epoch(prepared, params, lr, teacher_force)
+        rec = {"epoch": epoch, "windows": prepared.windows, "train_mse": train_mse}
         if test_ready is not None:
             sse, cells = squared_error(test_ready, params)
             rec.update(test_windows=n_test, test_mse=(sse / cells) if cells else None)

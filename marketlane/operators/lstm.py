@@ -1,8 +1,9 @@
 """A small LSTM encoder-decoder forecaster in NumPy, evaluated inside Spark tasks.
 
 Encoder: one LSTM layer over the input steps. Decoder: one LSTM layer seeded
-with the encoder's final state and the last input row, with a linear head to
-the features; each step's input is the previous prediction, or in training
+with the encoder's final state and the last input row; a linear head gives the
+change from a step's input to its output, so that an untrained head repeats the
+last bar. Each step's input is the previous prediction, or in training
 the true previous target with probability ``teacher_force``. Gradients are
 computed by backpropagation through time (Hochreiter and Schmidhuber 1997;
 Gers et al. 2000; Sutskever et al. 2014; Bengio et al. 2015 for scheduled
@@ -20,7 +21,7 @@ PARAM_NAMES = ["enc_wx", "enc_wh", "enc_b", "dec_wx", "dec_wh", "dec_b", "head_w
 
 def init_params(features: int = 6, hidden: int = 32, seed: int = 0,
                 zero_head: bool = True) -> dict[str, np.ndarray]:
-    """Uniform(-1/sqrt(H), 1/sqrt(H)) weights; by default a zero head, so training starts from 0."""
+    """Uniform(-1/sqrt(H), 1/sqrt(H)) weights; by default a zero head, so training starts from repeating the last bar."""
     rng = np.random.default_rng(seed)
     k = 1.0 / np.sqrt(hidden)
 
@@ -95,7 +96,7 @@ def decode(params, h, c, seed_row, horizon, targets=None, forced=None):
     preds, caches = [], []
     for k in range(horizon):
         h, c, cache = _step(d, h, c, params["dec_wx"], params["dec_wh"], params["dec_b"])
-        y = h @ params["head_w"] + params["head_b"]
+        y = d + h @ params["head_w"] + params["head_b"]
         preds.append(y)
         caches.append((cache, h))
         if k + 1 < horizon:
@@ -133,7 +134,7 @@ def loss_and_grads(params, inputs, targets, forced):
         g["dec_wx"] += gwx
         g["dec_wh"] += gwh
         g["dec_b"] += gb
-        carry = dx
+        carry = dx + dy
     for cache in reversed(enc_caches):
         _, dh_next, dc_next, gwx, gwh, gb = _step_back(dh_next, dc_next, cache, params["enc_wx"], params["enc_wh"])
         g["enc_wx"] += gwx
@@ -146,20 +147,3 @@ def forcing_mask(key: str, horizon: int, prob: float) -> list[bool]:
     """Seeded teacher-forcing draws for one batch, fixed by the batch's first window."""
     rng = np.random.default_rng(zlib.crc32(key.encode("utf-8")))
     return list(rng.random(max(horizon - 1, 0)) < prob)
-
-
-def sgd_pass(params, inputs, targets, keys, batch: int = 64, lr: float = 0.001,
-             teacher_force: float = 0.7):
-    """Plain SGD over windows in the given order; returns new params and (loss sum, windows)."""
-    p = {n: v.copy() for n, v in params.items()}
-    total, count = 0.0, 0
-    horizon = targets.shape[1]
-    for s in range(0, inputs.shape[0], batch):
-        x, y = inputs[s:s + batch], targets[s:s + batch]
-        forced = forcing_mask(keys[s], horizon, teacher_force)
-        loss, g = loss_and_grads(p, x, y, forced)
-        total += loss * x.shape[0]
-        count += x.shape[0]
-        for n in p:
-            p[n] -= lr * g[n]
-    return p, total, count

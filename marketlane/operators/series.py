@@ -75,6 +75,22 @@ def series_bars(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS,
               .drop("_prev_t"))
 
 
+def carried_forward(bars: DataFrame, columns: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """``bars`` with each null or NaN of ``columns`` replaced by the series' nearest earlier value, if there is one.
+
+    A time block that begins without a value takes the last one of the blocks before it.
+    """
+    part = [*keys, BLOCK]
+    so_far = Window.partitionBy(*part).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    last = bars.groupBy(*part).agg(*[F.max_by(nan_to_null(c), F.when(nan_to_null(c).isNotNull(), F.col("t"))).alias(f"_last_{c}")
+                                     for c in columns])
+    carried = last.select(*part, *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carried_{c}") for c in columns])
+    here = bars.withColumns({c: F.last(nan_to_null(c), ignorenulls=True).over(so_far) for c in columns})
+    return (here.join(carried, part).withColumns({c: F.coalesce(c, f"_carried_{c}") for c in columns})
+            .drop(*[f"_carried_{c}" for c in columns]))
+
+
 def _neighbour_targets(counts: DataFrame, keys: Sequence[str], reach: int, forward: bool) -> DataFrame:
     """For each block, the nearest ``reach`` non-empty blocks on one side and the rows between.
 

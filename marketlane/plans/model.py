@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlane.operators import forecast, lstm
+from marketlane.operators import forecast, lstm, ordering, sequences
+from marketlane.operators.series import carried_forward, series_bars
 from marketlane.plans import bars
+from marketlane.schemas import SERIES_KEYS, SIGNALS
 from marketlane.session import fresh_dir
+from marketlane.sources import tables
 
 
 def _windows(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +47,31 @@ def forecast_windows(spark: SparkSession, root: str, epochs: int = 10, horizon:
     return forecast.forecast_windows(w, params, horizon)
 
 
+def next_bar_forecasts(spark: SparkSession, root: str, epochs: int = 10, inputs: int = 6, horizon: int = 4,
+                       path: str | None = None) -> DataFrame:
+    """Train the forecaster, forecast the bars after the last one of every series in real prices, and store them.
+
+    Missing values of the last bars take the nearest earlier ones. A series with fewer than
+    ``inputs`` bars, or without any value of a signal by then, has no forecast.
+    """
+    series = series_bars(tables.bars(spark, root))
+    scaler = sequences.fit_scaler(series)
+    recent = ordering.top_k(carried_forward(series, SIGNALS), inputs, [F.col("t").desc()])
+    step = F.struct("t", F.col("scaled").alias("row"))
+    last = (sequences.apply_scaler(recent, scaler).groupBy(*SERIES_KEYS)
+            .agg(F.max("t").alias("window_id"), F.transform(F.array_sort(F.collect_list(step)), lambda s: s["row"]).alias("inputs"))
+            .where((F.size("inputs") == inputs) & ~F.exists("inputs", lambda row: F.exists(row, lambda x: x.isNull()))))
+    params, _ = forecast.fit(spark, _windows(spark, root), epochs=epochs)
+    ahead = forecast.forecast_windows(last, params, horizon).select(
+        *SERIES_KEYS, F.col("window_id").alias("last_t"), F.posexplode("predictions").alias("step", "row"))
+    out = ahead.join(scaler, SERIES_KEYS).select(
+        *SERIES_KEYS, (F.col("step") + 1).cast("int").alias("step"), "last_t",
+        *[(F.col("row")[i] * F.col(f"_sd_{c}") + F.col(f"_mu_{c}")).alias(c) for i, c in enumerate(SIGNALS)])
+    path = path or fresh_dir(spark, "forecasts")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
 def forecaster_training(spark: SparkSession, root: str, epochs: int = 10,
                         out_dir: str | None = None) -> DataFrame:
     """The experiment end to end: leak-free split and scaling, training, held-out loss, saved model."""

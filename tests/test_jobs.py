@@ -77,21 +77,6 @@ def test_lstm_gradients_match_finite_differences():
         assert g[name][idx] == pytest.approx(num, rel=1e-4, abs=1e-8)
 
 
-def test_sgd_learns_a_persistent_signal():
-    rng = np.random.default_rng(0)
-    walk = np.cumsum(rng.normal(size=(400, 2)), axis=0)
-    walk = (walk - walk.mean(0)) / walk.std(0)
-    x = np.stack([walk[i:i + 6] for i in range(390)])
-    y = np.stack([walk[i + 6:i + 10] for i in range(390)])
-    keys = [str(i) for i in range(390)]
-    p = lstm.init_params(features=2, hidden=8, seed=0)
-    losses = []
-    for _ in range(5):
-        p, total, n = lstm.sgd_pass(p, x, y, keys, batch=16, lr=0.05)
-        losses.append(total / n)
-    assert losses[-1] < losses[0]
-
-
 def test_feature_store_replaces_only_present_series(spark, sf001):
     path = tempfile.mkdtemp(prefix="marketlane-test-")
     feats = features.rolling_features(spark, sf001)
@@ -203,20 +188,6 @@ def test_texts_with_quotes_and_line_breaks_survive_csv(spark, tmp_path):
     assert found == {i: (t, ["x", t]) for i, t in enumerate(texts)}
 
 
-def test_training_does_not_depend_on_partitions(spark, monkeypatch):
-    from marketlane.operators import forecast
-    monkeypatch.setattr(forecast, "STRETCH", 100)
-    rng = np.random.default_rng(1)
-    rows = [(s, 1, "day", i, rng.normal(size=(6, 6)).tolist(), rng.normal(size=(4, 6)).tolist())
-            for s in ("A", "B") for i in range(150)]
-    windows = spark.createDataFrame(rows, "symbol string, multiplier int, timespan string, window_id long, "
-                                          "inputs array<array<double>>, targets array<array<double>>")
-    (one, history), (four, _) = (forecast.fit(spark, windows.repartition(n), epochs=3, lr=0.05) for n in (1, 4))
-    assert all(np.allclose(one[k], four[k], atol=1e-12) for k in one)
-    assert [h["windows"] for h in history] == [300] * 3
-    assert history[2]["train_mse"] < history[0]["train_mse"]
-
-
 def test_features_of_one_bar_file(spark, tmp_path):
     lines = [f"{i},1.0,1.0,1.0,{i + 1}.0,2.0,0.5,{i * 60000},3" for i in range(8)] + ["8,1.0,,1.0,50.0,2.0,0.5,420000,"]
     (tmp_path / "bars.csv").write_text("\n".join([",v,vw,o,c,h,l,t,n", *lines]))

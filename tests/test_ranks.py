@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlane.operators.ranks import quantiles, tile, with_positions
+from marketlane.operators.ranks import quantiles, tile, value_positions, with_positions
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,9 @@ def test_tiles_equal_ntile(spark):
     df = spark.createDataFrame(rows, "n long, p long")
     want = df.selectExpr("n", "p", "ntile(4) over (partition by n order by p) as t")
     assert df.select("n", "p", tile(F.col("p"), F.col("n"), 4).alias("t")).exceptAll(want).count() == 0
+
+
+def test_equal_values_are_counted_before_sorting(spark):
+    df = spark.range(5000).selectExpr("'hot' as name", "if(id < 4990, 0D, cast(id as double)) as value")
+    rows = sorted(tuple(r) for r in value_positions(df, ["name"], "value").collect())
+    assert rows == [("hot", 0.0, 0, 4989, 5000), *(("hot", float(i), i, i, 5000) for i in range(4990, 5000))]
