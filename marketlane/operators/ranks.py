@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlane.session import shared_root
 
 
-def _running_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: Column) -> DataFrame:
+def running_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: Column) -> DataFrame:
     """Add ``_upto``, the sum of ``rows`` in a group up to each row by ``order``, and ``_n``, that of the whole group."""
     shared_root(df.sparkSession)
     parts = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
@@ -30,7 +30,7 @@ def _running_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], rows
 
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's 0-based ``_pos`` in its group by ``order`` and the group's row count ``_n``."""
-    return _running_rows(df, keys, order, F.lit(1)).withColumn("_pos", F.col("_upto") - 1).drop("_upto")
+    return running_rows(df, keys, order, F.lit(1)).withColumn("_pos", F.col("_upto") - 1).drop("_upto")
 
 
 def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -39,7 +39,7 @@ def value_positions(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Equal values are counted before anything is sorted, so they cost as much as one.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    return _running_rows(counts, keys, [value], F.col("_rows")).select(
+    return running_rows(counts, keys, [value], F.col("_rows")).select(
         *keys, value, (F.col("_upto") - F.col("_rows")).alias("_from"), (F.col("_upto") - 1).alias("_to"), "_n")
 
 

@@ -17,6 +17,7 @@ def incremental_features(spark: SparkSession, root: str, work_dir: str | None =
     """
     base = work_dir or fresh_dir(spark, "incremental")
     bars = tables.bars(spark, root)
-    write_feed(bars, ["loaded_at", "load_id"], f"{base}/feed")
-    feature_stream.start(spark, f"{base}/feed", bars.schema, f"{base}/store", f"{base}/checkpoint").awaitTermination()
+    files = write_feed(bars, ["loaded_at", "load_id"], f"{base}/feed")
+    feature_stream.start(spark, f"{base}/feed", bars.schema, f"{base}/store", f"{base}/checkpoint",
+                         files).awaitTermination()
     return feature_stream.current_features(spark, f"{base}/store")

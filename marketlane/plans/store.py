@@ -1,20 +1,20 @@
 """Storing features: a series-partitioned Parquet store and a SQL table merged by key.
 
-Both replace whole series: features of a bar depend on the bars before it,
-so a series touched by new loads is recomputed from all of its stored bars
-and its partitions are overwritten (dynamic partition overwrite). Series not
-in the input keep their files; writing the same input again rewrites the
-same rows, so reruns are idempotent.
+The feature store replaces whole series. The merged stores are cut into series and
+periods of time: a load rewrites the periods it brings bars for, and those
+whose first bars look back on them. Partitions not in the input keep their files
+(dynamic partition overwrite); writing the same input again rewrites the same rows, so
+reruns are idempotent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlane.operators.rolling import ROLLING_NAMES, feature_table
-from marketlane.operators.series import series_bars
+from marketlane.operators.series import DEFAULT_BLOCK_BARS, bar_block, interval_ms, series_bars, time_block
 from marketlane.schemas import SERIES_KEYS
 from marketlane.session import fresh_dir, path_exists, shared_root
 from marketlane.sources import tables
@@ -24,10 +24,14 @@ STORE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", "new_datetime", *RO
 TABLE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
 
 
-def overwrite_series(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by series, replacing only the series it contains."""
+#: Partitions of the merged stores; a period has as many bars as a time block.
+PERIOD_KEYS = [*SERIES_KEYS, "period"]
+
+
+def overwrite_series(df: DataFrame, path: str, parts: list[str] = SERIES_KEYS) -> None:
+    """Write ``df`` partitioned by series (or finer ``parts``), replacing only the partitions it contains."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*SERIES_KEYS).parquet(path))
+       .partitionBy(*parts).parquet(path))
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -57,46 +61,64 @@ BAR_COLUMNS = ["load_id", "row_index", *SERIES_KEYS, "v", "vw", "o", "c", "h", "
 
 
 def ensure_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the feature table if absent: Parquet, partitioned by series, keyed by bar time."""
+    """Create the feature table if absent: Parquet, partitioned by series and period, keyed by bar time."""
     stats = ", ".join(f"{c} DOUBLE" for c in ROLLING_NAMES)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table} (
           timestamp BIGINT, closing_price DOUBLE, {stats},
-          symbol STRING, multiplier INT, timespan STRING)
-        USING parquet PARTITIONED BY (symbol, multiplier, timespan)
+          symbol STRING, multiplier INT, timespan STRING, period BIGINT)
+        USING parquet PARTITIONED BY (symbol, multiplier, timespan, period)
         LOCATION '{location}'""")
 
 
-def merge_series_bars(spark: SparkSession, loads: DataFrame, path: str) -> DataFrame:
-    """Merge landed rows into the stored series bars, latest load first; returns all bars of the touched series."""
+def merge_series_bars(spark: SparkSession, loads: DataFrame, path: str, block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
+    """Merge landed rows into the stored series bars, latest load first; returns the touched periods."""
     shared_root(spark)
-    merged = loads.select(*BAR_COLUMNS)
-    stored = read_store(spark, path, merged.schema)
+    new = loads.select(*BAR_COLUMNS, bar_block(block_bars).alias("period"))
+    touched = new.select(*PERIOD_KEYS).distinct().checkpoint()
+    stored = read_store(spark, path, new.schema)
     if stored is not None:
-        touched = loads.select(*SERIES_KEYS).distinct()
-        merged = merged.unionByName(stored.join(touched, SERIES_KEYS, "left_semi").select(*BAR_COLUMNS))
-    merged = series_bars(merged).drop("_block").checkpoint()
-    overwrite_series(merged, path)
-    return merged
+        new = new.unionByName(stored.join(touched, PERIOD_KEYS, "left_semi").select(*new.columns))
+    overwrite_series(series_bars(new).drop("_block").checkpoint(), path, PERIOD_KEYS)
+    return touched
+
+
+def refreshed_features(spark: SparkSession, loads: DataFrame, path: str, size: int = 6,
+                       block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
+    """Merge ``loads`` into the bars stored at ``path`` and return the features, with their period, that may have changed.
+
+    A frame reaches ``size - 1`` bars back, and every stored period has a bar, so a change reaches at most as many periods
+    ahead; and to compute those, as many before them are read.
+    """
+    touched = merge_series_bars(spark, loads, path, block_bars).withColumn("_touched", F.lit(True))
+    schema = loads.select(*BAR_COLUMNS, F.lit(0).cast("long").alias("period")).schema
+    stored = read_store(spark, path, schema)
+    by_time = Window.partitionBy(*SERIES_KEYS).orderBy("period")
+    periods = (stored.join(touched.select(*SERIES_KEYS).distinct(), SERIES_KEYS, "left_semi").select(*PERIOD_KEYS).distinct()
+               .join(touched, PERIOD_KEYS, "left")
+               .withColumn("_changed", F.coalesce(F.bool_or("_touched").over(by_time.rowsBetween(1 - size, 0)), F.lit(False)))
+               .withColumn("_read", F.bool_or("_changed").over(by_time.rowsBetween(0, size - 1))).checkpoint())
+    bars = stored.join(periods.where("_read"), PERIOD_KEYS, "left_semi")
+    period = time_block("timestamp", F.coalesce(interval_ms(), F.lit(86_400_000)) * F.lit(block_bars))
+    return (feature_table(series_bars(bars), size).withColumn("period", period)
+            .join(periods.where("_changed"), PERIOD_KEYS, "left_semi"))
 
 
 def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: str) -> None:
     """Merge a set of landed loads into the SQL table.
 
-    The features of the touched series are recomputed and their partitions of the
-    table overwritten: each key holds exactly one row, restated bars and the
-    five after them are updated, and repeating a load changes nothing.
+    Each key holds exactly one row, restated bars and the five after them are updated, and
+    repeating a load changes nothing.
     """
-    merged = merge_series_bars(spark, loads, bars_path)
-    feats = feature_table(series_bars(merged))
+    feats = refreshed_features(spark, loads, bars_path)
     view = f"_{table.replace('.', '_')}_updates"
     feats.createOrReplaceTempView(view)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         spark.sql(f"""
-            INSERT OVERWRITE TABLE {table} PARTITION (symbol, multiplier, timespan)
-            SELECT timestamp, closing_price, {", ".join(ROLLING_NAMES)}, symbol, multiplier, timespan
+            INSERT OVERWRITE TABLE {table} PARTITION (symbol, multiplier, timespan, period)
+            SELECT timestamp, closing_price, {", ".join(ROLLING_NAMES)}, symbol, multiplier, timespan, period
             FROM {view}""")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

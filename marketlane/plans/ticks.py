@@ -48,9 +48,10 @@ def streaming_bars(spark: SparkSession, root: str, work_dir: str | None = None)
     """
     base = work_dir or fresh_dir(spark, "tick-stream")
     ticks, feed = tables.ticks(spark, root), f"{base}/feed"
-    write_feed(ticks, ["received_at"], feed)
+    files = write_feed(ticks, [F.date_trunc("hour", "received_at")], feed)
     for closed in (False, True):
         if closed:
             tick_stream.close_feed(spark, feed, ticks.schema)
-        tick_stream.start(spark, feed, ticks.schema, f"{base}/store", f"{base}/checkpoint").await_termination()
+        tick_stream.start(spark, feed, ticks.schema, f"{base}/store", f"{base}/checkpoint",
+                          files_per_batch=files).await_termination()
     return tick_stream.current_bars(spark, f"{base}/store").select(*BAR_COLUMNS)

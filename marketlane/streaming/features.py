@@ -1,12 +1,11 @@
 """Keep the rolling feature table current as bar loads arrive.
 
-Landed bar rows are read as a stream. For every micro-batch the series it
-touches are merged into a stored series-bar table (latest load wins), their
-features are recomputed over the whole merged series and written to the
-feature store, replacing exactly those series. A restated or back-filled bar
-therefore updates itself and the bars after it, and a replayed batch
-rewrites the same partitions with the same rows. Progress lives in the
-checkpoint folder, so a restart resumes after the last committed batch.
+Landed bar rows are read as a stream. Every micro-batch is merged into a stored
+series-bar table (latest load wins); the features of the periods it can change
+are computed again and replace those in the feature store, so its cost does not grow
+with the history. A restated or back-filled bar updates itself and the bars after
+it, and a replayed batch rewrites the same partitions with the same rows. Progress lives in
+the checkpoint folder, so a restart resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -14,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlane.operators.rolling import ROLLING_NAMES, feature_table
-from marketlane.operators.series import series_bars
-from marketlane.plans.store import merge_series_bars, overwrite_series
+from marketlane.operators.rolling import ROLLING_NAMES
+from marketlane.plans.store import PERIOD_KEYS, overwrite_series, refreshed_features
 from marketlane.schemas import SERIES_KEYS
 from marketlane.streaming.feed import read_feed
 
@@ -27,8 +25,8 @@ FEATURE_SCHEMA = ("symbol string, multiplier int, timespan string, timestamp lon
 
 def apply_loads(spark: SparkSession, batch: DataFrame, store_dir: str) -> None:
     """Merge one set of landed rows into the stored series bars and refresh their features."""
-    merged = merge_series_bars(spark, batch, f"{store_dir}/series_bars")
-    overwrite_series(feature_table(series_bars(merged)).select(*FEATURE_COLUMNS), f"{store_dir}/features")
+    features = refreshed_features(spark, batch, f"{store_dir}/series_bars")
+    overwrite_series(features.select(*FEATURE_COLUMNS, "period"), f"{store_dir}/features", PERIOD_KEYS)
 
 
 def start(spark: SparkSession, feed: str, schema, store_dir: str, checkpoint_dir: str,
