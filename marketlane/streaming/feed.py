@@ -9,7 +9,7 @@ from marketlane.operators.ranks import running_rows
 from marketlane.session import path_exists
 
 PART_ROWS = 5_000_000
-LEAST_PARTS = 4
+LEAST_PARTS = 2
 #: Files of a part in a feed, and rows that each should have at least for a part to be split.
 PART_FILES, FILE_ROWS = 8, 1000
 
