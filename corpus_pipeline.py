@@ -8,6 +8,8 @@ most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,25 @@ from marketlane.llm.toxicity import THRESHOLD, score_toxicity
 from marketlane.sources.tables import read_table
 
 
+def keep_columns(docs: DataFrame, made: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` of ``docs``, with the columns of ``docs`` as they were, also those named like the ones that it makes."""
+    own = {c: f"_own_{c}" for c in made if c in docs.columns}
+    return (stage(docs.withColumnsRenamed(own)).drop(*made)
+            .withColumnsRenamed({new: old for old, new in own.items()}).select(docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold, learned from all labels."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return score_toxicity(docs, labels).where(F.col("score") < THRESHOLD).select(docs.columns)
+    return keep_columns(docs, ["score"], lambda d: score_toxicity(d, labels).where(F.col("score") < THRESHOLD))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages an earlier one has; those of which nothing is left go."""
-    left = remove_repeated_passages(docs).where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                           ).select(docs.columns)
+    def stage(docs: DataFrame) -> DataFrame:
+        left = remove_repeated_passages(docs).where((F.col("removed_words") == 0) | F.col("text").rlike(r"\S"))
+        return left.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return keep_columns(docs, ["removed_words", "copied_from"], stage)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

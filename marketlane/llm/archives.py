@@ -37,6 +37,8 @@ from marketlane.sources.tables import read_table
 RANGE_BYTES = 8 << 20
 #: Records are handed on once so many bytes of payload have been read.
 BATCH_BYTES = 4 << 20
+#: Reading tasks for every core, if there are as many ranges.
+WAVES = 16
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -47,8 +49,13 @@ class Member(NamedTuple):
     size: int
 
 
+def storage_uri(path: str) -> str:
+    """A path as Spark names it, in the words of the library that opens it: it knows ``s3a`` and ``s3n`` as ``s3``."""
+    return re.sub("^s3[an]://", "s3://", path)
+
+
 def _open(path: str):
-    files, inner = FileSystem.from_uri(path)
+    files, inner = FileSystem.from_uri(storage_uri(path))
     return files.open_input_file(inner)
 
 
@@ -191,8 +198,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     if rows:
                         yield batch_of(rows)
 
-    ranges = packages.select("path").mapInArrow(cut, "path string, gzipped boolean, start long, size long")
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    ranges = stored(packages.select("path").mapInArrow(cut, "path string, gzipped boolean, start long, size long"), "ranges")
+    # The table of ranges is small and what it stands for is not, so the number of tasks is set here.
+    tasks = min(ranges.count(), WAVES * ranges.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(max(1, tasks)).mapInArrow(read, RECORDS)
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -234,7 +243,7 @@ def write_packages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         if batch is None:
             return
         path = f"{folder}/{uuid.uuid4().hex}.zip"
-        files, inner = FileSystem.from_uri(path)
+        files, inner = FileSystem.from_uri(storage_uri(path))
         files.create_dir(inner.rpartition("/")[0])
         date, offsets, at = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), [], 0
         with files.open_output_stream(inner) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:

@@ -181,10 +181,11 @@ def toxicity(scorer: Scorer, text: Column) -> Column:
 def score_toxicity(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """``docs`` with ``score``, learned from ``labelled`` (doc_id, label 0 or 1).
 
-    At most ``examples`` texts of each label are learned from. Without texts of
+    At most ``examples`` texts of each label are learned from; other labels don't count. Without texts of
     both labels there is nothing to tell apart and every score is 0.
     """
-    sample = sample_examples(docs, labelled.where(F.col("label").isin(0, 1)), examples)
+    labelled = labelled.where(F.col("label").isin(0, 1))
+    sample = sample_examples(docs, labelled, examples)
     toxic = sample["label"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return docs.withColumn("score", F.lit(0.0))

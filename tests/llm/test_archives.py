@@ -8,8 +8,9 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from marketlane.llm.archives import archived_pages, list_members, read_packages, record_ranges, write_packages
+from marketlane.llm.archives import archived_pages, list_members, read_packages, record_ranges, storage_uri, write_packages
 
 SCHEMA = "page_id long, url string, html string, path string"
 
@@ -68,6 +69,16 @@ def test_gzipped_archive_without_index(spark, tmp_path):
         record_ranges(path)
 
 
+def test_small_packages_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.range(160).selectExpr("id as page_id", "'u' as url", "string(id) as html").repartition(16)
+    found = read_packages(write_packages(pages, f"{tmp_path}/many")).select("record_id", F.spark_partition_id().alias("task")).collect()
+    assert len(found) == 160 and len({r.task for r in found}) > 8
+
+
+def test_names_of_storage():
+    assert [storage_uri(p) for p in ("s3a://b/s3a://x", "s3n://b", "hdfs://n/a", "/a")] == ["s3://b/s3a://x", "s3://b", "hdfs://n/a", "/a"]
+
+
 def test_job(spark, sf0001):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
     found = archived_pages(spark, sf0001).collect()

@@ -40,3 +40,13 @@ def test_every_stage_takes_an_empty_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").where(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_stages_keep_columns_named_like_their_own(spark, sf0001):
+    names = ["score", "removed_words", "copied_from"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_repeated_passages):
+        left = stage(spark, docs, sf0001)
+        assert left.columns == docs.columns
+        rows = left.select("doc_id", *names).collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)

@@ -1,11 +1,13 @@
 """Toxicity and quality scores: accuracy on texts not learned from, and odd rows."""
 
 import random
+from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketlane.llm.quality import score_quality
-from marketlane.llm.toxicity import label_model, score_toxicity
+from marketlane.llm.quality import document_quality, score_quality
+from marketlane.llm.toxicity import document_toxicity, label_model, score_toxicity
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "tu", "ra", "si", "bo"]
 #: Stand-ins for insults, made up for the test.
@@ -55,6 +57,30 @@ def test_too_few_labels(spark, score):
     assert score(docs.limit(0), labels.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("score", [score_toxicity, score_quality])
+def test_other_labels_change_nothing(spark, score):
+    docs = spark.createDataFrame([(i, toxic_text(i)) for i in range(150)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, label int")
+    others = labels.union(spark.createDataFrame([(i, 7) for i in range(90, 150)], labels.schema))
+    plain, more = ({r.doc_id: r.score for r in score(docs, given).collect()} for given in (labels, others))
+    assert more == pytest.approx(plain)
+
+
+@pytest.mark.parametrize("job, name, parts, out, least", [
+    (document_toxicity, "toxic", 3, 1, 0.7), (document_quality, "quality", 5, 0, 0.3)])
+def test_jobs_learn_nothing_from_held_out_documents(spark, sf001, tmp_path, job, name, parts, out, least):
+    held = F.crc32(F.col("doc_id").cast("string")) % parts == out
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    spark.read.parquet(f"{sf001}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    labels.withColumn(name, F.when(held, 1 - F.col(name)).otherwise(F.col(name))).write.parquet(f"{tmp_path}/labels.parquet")
+    rows, other = ({r.doc_id: r for r in job(spark, str(root)).collect()} for root in (sf001, tmp_path))
+    assert {i: r.score for i, r in rows.items()} == pytest.approx({i: r.score for i, r in other.items()})
+    truth = {r.doc_id: r[name] for r in labels.collect()}
+    assert all(r.held_out == (crc32(str(i).encode()) % parts == out) and r.predicted == (r.score >= least) for i, r in rows.items())
+    later = [r.predicted == truth[i] for i, r in rows.items() if r.held_out and i in truth]
+    assert sum(later) >= 0.9 * len(later) > 0
+
+
 def test_label_model_overrules_a_wrong_label():
     import numpy as np
     rng = np.random.default_rng(0)
