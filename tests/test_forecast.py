@@ -44,6 +44,27 @@ def test_training_equals_plain_gradient_descent(spark, tasks):
     assert all(np.allclose(got[n], want[n], atol=1e-12) for n in want)
 
 
+def test_more_windows_make_longer_chains_not_more_steps(spark):
+    windows, rows = made_windows(spark, {"A": 50, "B": 21, "C": 3})
+    train = forecast.prepare_training(windows.repartition(3), batch=8, together=2, tasks=2, steps=2)
+    batches = sorted((i // 8, name) for name, size in (("A", 50), ("B", 21), ("C", 3)) for i in range(0, size, 8))
+    assert train.windows == 74 and len(batches) == 11 and train.steps == 2
+    want = lstm.init_params(seed=0)
+    for k in range(0, len(batches), 6):
+        ends = []
+        for chain in (0, 1):  # each takes every other batch of the step
+            own = want
+            for number, name in batches[k + chain:k + 6:2]:
+                chosen = [r for r in rows if r[0] == name and r[3] // 8 == number]
+                x, y = (np.array([r[c] for r in chosen]) for c in (4, 5))
+                _, g = lstm.loss_and_grads(own, x, y, lstm.forcing_mask(f"{name}|1|day|{number}", 4, 0.7))
+                own = {n: v - 0.01 * g[n] for n, v in own.items()}
+            ends.append(own)
+        want = {n: (ends[0][n] + ends[1][n]) / 2 for n in want}
+    got, _ = forecast.train_epoch(train, lstm.init_params(seed=0), lr=0.01)
+    assert all(np.allclose(got[n], want[n], atol=1e-12) for n in want)
+
+
 def test_training_beats_repeating_the_last_bar(spark):
     windows, rows = made_windows(spark, {"A": 400, "B": 300})
     x, y = (np.array([r[c] for r in rows]) for c in (4, 5))
