@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Slots made at once when a span is cut into slots.
 SLOTS = 10_000
+#: Slots that one number can hold as bits.
+SLOT_BITS = 64
 
 
 def fewest_ranges(ranges: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -38,6 +40,17 @@ def slot_start(time: Column, length: Column) -> Column:
     return time - F.pmod(time, length)
 
 
+def slot_bits(first: Column, last: Column, group: Column, length: Column) -> Column:
+    """The slots from ``first`` to ``last`` as bits of a number; bit 0 is the slot that starts at ``group``.
+
+    Slots outside the ``SLOT_BITS`` slots from ``group`` on are left out.
+    """
+    low = F.greatest(F.floor((first - group) / length), F.lit(0)).cast("int")
+    high = F.least(F.floor((last - group) / length), F.lit(SLOT_BITS - 1)).cast("int")
+    every = F.lit(-1).cast("long")
+    return F.call_function("shiftleft", every, low).bitwiseAND(F.call_function("shiftrightunsigned", every, SLOT_BITS - 1 - high))
+
+
 def explode_slots(df: DataFrame, first: Column, last: Column, length: Column, name: str) -> DataFrame:
     """A row for each slot start from ``first`` to ``last``; spans of many slots are cut up in two steps."""
     spans = df.withColumns({"_last": last, "_step": length}).withColumn(

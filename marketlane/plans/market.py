@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlane.operators.asof import join_latest
-from marketlane.operators.intervals import explode_slots, slot_start
+from marketlane.operators.intervals import SLOT_BITS, explode_slots, slot_bits, slot_start
 from marketlane.operators.rolling import rolling_close_stats
 from marketlane.operators.series import DEFAULT_BLOCK_BARS, bar_block, framed, interval_ms, series_bars
 from marketlane.schemas import SERIES_KEYS
@@ -58,20 +58,27 @@ def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Bar slots without a bar, while the market was open between a series' first and last bar.
 
     A slot counts as open if any session of the instrument touches it. Slots last one interval
-    of the series and start at its whole multiples since the epoch.
+    of the series and start at its whole multiples since the epoch. Each 64 slots are the bits of
+    one number, so only missing slots ever become rows.
     """
     known = F.col("timespan").isin("minute", "hour", "day") & (F.col("multiplier") >= 1)
     length = interval_ms()
-    filled = (tables.bars(spark, root).where(known)
-              .select(*SERIES_KEYS, slot_start(F.col("t"), length).alias("slot_start")).distinct())
-    series = filled.groupBy(*SERIES_KEYS).agg(F.min("slot_start").alias("_first"), F.max("slot_start").alias("_last"))
+    slot, group = slot_start(F.col("t"), length), length * SLOT_BITS
+    filled = (tables.bars(spark, root).where(known).withColumns({"_slot": slot, "_group": slot_start(slot, group)})
+              .groupBy(*SERIES_KEYS, "_group").agg(F.bit_or(slot_bits(F.col("_slot"), F.col("_slot"), F.col("_group"), length)).alias("_filled"),
+                                                   F.min("_slot").alias("_first"), F.max("_slot").alias("_last")))
+    series = filled.groupBy(*SERIES_KEYS).agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     sessions = tables.trading_sessions(spark, root).where("opens_at < closes_at").select(
         "symbol", F.unix_micros("opens_at").alias("_opens"), (F.unix_micros("closes_at") - 1).alias("_closes"))
     ends = [(slot_start(F.col(c), length * 1000) / 1000).cast("long") for c in ("_opens", "_closes")]
     spans = series.join(sessions, "symbol").select(
-        *SERIES_KEYS, F.greatest(ends[0], "_first").alias("_open"), F.least(ends[1], "_last").alias("_close"))
-    expected = explode_slots(spans, F.col("_open"), F.col("_close"), length, "slot_start").select(*SERIES_KEYS, "slot_start")
-    return expected.distinct().join(filled, [*SERIES_KEYS, "slot_start"], "left_anti")
+        *SERIES_KEYS, F.greatest(ends[0], "_first").alias("_open"), F.least(ends[1], "_last").alias("_close")).where("_open <= _close")
+    expected = (explode_slots(spans, slot_start(F.col("_open"), group), F.col("_close"), group, "_group")
+                .groupBy(*SERIES_KEYS, "_group").agg(F.bit_or(slot_bits(F.col("_open"), F.col("_close"), F.col("_group"), length)).alias("_expected")))
+    missing = F.col("_expected").bitwiseAND(F.bitwise_not(F.coalesce("_filled", F.lit(0))))
+    bits = F.filter(F.sequence(F.lit(0), F.lit(SLOT_BITS - 1)), lambda bit: F.getbit("_missing", bit) == 1)
+    return (expected.join(filled, [*SERIES_KEYS, "_group"], "left").withColumn("_missing", missing).where("_missing != 0")
+            .withColumn("_bit", F.explode(bits)).select(*SERIES_KEYS, (F.col("_group") + F.col("_bit") * length).alias("slot_start")))
 
 
 def daily_context_features(spark: SparkSession, root: str, size: int = 6) -> DataFrame:

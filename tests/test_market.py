@@ -90,3 +90,13 @@ def test_coverage_tells_fetched_days_from_others(spark, tmp_path):
                  for r in ingest.fetch_coverage(spark, str(tmp_path)).collect())
     assert got == [("A", "2024-01-01", "2024-01-10", 10, True), ("A", "2024-01-11", "2024-01-20", 10, False),
                    ("A", "2024-02-01", "2024-02-02", 2, False), ("B", "2024-03-01", "2024-03-01", 1, True)]
+
+
+def test_slots_are_bits_of_their_group(spark):
+    from marketlane.operators.intervals import slot_bits
+    spans = [(0, 0), (0, 63), (-5, 2), (60, 200), (63, 63), (7, 9)]
+    columns = [F.col(c) * 60_000 for c in ("first", "last")]
+    got = spark.createDataFrame(spans, "first long, last long").select(
+        "first", "last", slot_bits(*columns, F.lit(0), F.lit(60_000)).alias("bits")).collect()
+    assert {(r[0], r[1]): r[2] % 2 ** 64 for r in got} == {
+        (a, b): sum(2 ** i for i in range(64) if a <= i <= b) for a, b in spans}
