@@ -11,7 +11,7 @@ from marketlane.operators import profile
 from marketlane.operators.intervals import fewest_ranges
 from marketlane.operators.rolling import feature_table
 from marketlane.operators.series import series_bars
-from marketlane.plans.store import overwrite_series
+from marketlane.plans.store import overwrite_series, replacing
 from marketlane.schemas import RAW_BAR_CSV, SERIES_KEYS
 from marketlane.session import fresh_dir
 from marketlane.sources import replies, tables
@@ -173,8 +173,8 @@ def land_raw(bars: DataFrame, raw_dir: str) -> DataFrame:
     out = bars.select(F.col("ticker").alias("symbol"), "multiplier", "timespan",
                       F.col("row_index").alias(""), *BAR_FIELDS, "request_id")
     spread = F.floor(F.col("") / RAW_FILE_ROWS)
-    (out.repartition(*SERIES_KEYS, spread).sortWithinPartitions(*SERIES_KEYS, "request_id", "")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", RAW_FILE_ROWS)
+    files = out.repartition(*SERIES_KEYS, spread).sortWithinPartitions(*SERIES_KEYS, "request_id", "")
+    (replacing(files, raw_dir).option("maxRecordsPerFile", RAW_FILE_ROWS)
         .option("header", True).partitionBy(*SERIES_KEYS).csv(raw_dir))
     return bars.sparkSession.read.schema(RAW_SCHEMA).option("header", True).csv(raw_dir)
 

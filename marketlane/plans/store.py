@@ -9,7 +9,7 @@ reruns are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +28,19 @@ TABLE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
 PERIOD_KEYS = [*SERIES_KEYS, "period"]
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces just the partitions in ``df``.
+
+    Replacing moves partitions one by one. A new store has none to replace and takes its files as they are.
+    """
+    if not path_exists(df.sparkSession, path):
+        return df.write.mode("append")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def overwrite_series(df: DataFrame, path: str, parts: list[str] = SERIES_KEYS) -> None:
     """Write ``df`` partitioned by series (or finer ``parts``), replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*parts).parquet(path))
+    replacing(df, path).partitionBy(*parts).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -115,9 +124,10 @@ def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: st
     feats.createOrReplaceTempView(view)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    write = "INTO" if spark.table(table).isEmpty() else "OVERWRITE"  # an empty table has no partitions to replace
     try:
         spark.sql(f"""
-            INSERT OVERWRITE TABLE {table} PARTITION (symbol, multiplier, timespan, period)
+            INSERT {write} TABLE {table} PARTITION (symbol, multiplier, timespan, period)
             SELECT timestamp, closing_price, {", ".join(ROLLING_NAMES)}, symbol, multiplier, timespan, period
             FROM {view}""")
     finally:

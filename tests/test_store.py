@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marketlane.operators.rolling import feature_table
 from marketlane.operators.series import series_bars
-from marketlane.plans.store import PERIOD_KEYS, overwrite_series, refreshed_features
+from marketlane.plans.store import PERIOD_KEYS, overwrite_series, refreshed_features, replacing
 from tests.helpers import assert_frames_match, collect
 from tests.test_rolling import make_bars
 
@@ -27,3 +27,12 @@ def test_a_small_load_rewrites_only_its_periods(spark, tmp_path):
     stored = spark.read.schema(features.schema).parquet(f"{tmp_path}/features").drop("period")
     want = feature_table(series_bars(history.unionByName(restated)))
     assert_frames_match(collect(stored), collect(want), key=["timestamp"])
+
+
+def test_a_new_store_takes_all_files_and_an_old_one_only_new_partitions(spark, tmp_path):
+    def load(rows):
+        frame = spark.createDataFrame(rows, "series string, value long")
+        replacing(frame, f"{tmp_path}/store").partitionBy("series").parquet(f"{tmp_path}/store")
+        return sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/store").select("series", "value").collect())
+    assert load([("a", 1), ("a", 2), ("b", 3)]) == [("a", 1), ("a", 2), ("b", 3)]
+    assert load([("b", 4)]) == load([("b", 4)]) == [("a", 1), ("a", 2), ("b", 4)]
