@@ -106,3 +106,11 @@ def test_next_bars_lie_near_the_last_ones(spark, sf001):
         if s["close"] is not None and s["close"] == s["close"]:
             near, far = near + (r["c"] - s["close"]) ** 2, far + (s["mean"] - s["close"]) ** 2
     assert near < far
+
+
+def test_models_take_some_windows_at_a_time():
+    import pyarrow as pa
+    batch = pa.RecordBatch.from_pydict({"window_id": list(range(10_000))})
+    parts = list(forecast._few_at_once([batch]))
+    assert max(p.num_rows for p in parts) <= 1024
+    assert [i for p in parts for i in p["window_id"].to_pylist()] == list(range(10_000))
