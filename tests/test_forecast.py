@@ -114,3 +114,16 @@ def test_models_take_some_windows_at_a_time():
     parts = list(forecast._few_at_once([batch]))
     assert max(p.num_rows for p in parts) <= 1024
     assert [i for p in parts for i in p["window_id"].to_pylist()] == list(range(10_000))
+
+
+def test_single_precision_gradients_lie_near_double_ones():
+    rng = np.random.default_rng(3)
+    params, x, y = lstm.init_params(zero_head=False), rng.normal(size=(20, 6, 6)), rng.normal(size=(20, 4, 6))
+    forced = [True, False, True]
+    loss, want = lstm.loss_and_grads(params, x, y, forced)
+    single = {n: v.astype(np.float32) for n, v in params.items()}
+    got_loss, got = lstm.loss_and_grads(single, x.astype(np.float32), y.astype(np.float32), forced)
+    assert got_loss == pytest.approx(loss, rel=1e-5)
+    for n, v in want.items():
+        assert got[n].dtype == np.float32 and got[n].shape == v.shape
+        assert np.allclose(got[n], v, atol=1e-6)
