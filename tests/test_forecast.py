@@ -112,7 +112,7 @@ def test_models_take_some_windows_at_a_time():
     import pyarrow as pa
     batch = pa.RecordBatch.from_pydict({"window_id": list(range(10_000))})
     parts = list(forecast._few_at_once([batch]))
-    assert max(p.num_rows for p in parts) <= 1024
+    assert max(p.num_rows for p in parts) <= 256
     assert [i for p in parts for i in p["window_id"].to_pylist()] == list(range(10_000))
 
 
