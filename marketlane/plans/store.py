@@ -26,6 +26,8 @@ TABLE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
 
 #: Partitions of the merged stores; a period has as many bars as a time block.
 PERIOD_KEYS = [*SERIES_KEYS, "period"]
+#: Bars of time that a file of a store spans at most.
+FILE_BARS = 1_000_000
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
@@ -39,8 +41,12 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 
 def overwrite_series(df: DataFrame, path: str, parts: list[str] = SERIES_KEYS) -> None:
-    """Write ``df`` partitioned by series (or finer ``parts``), replacing only the partitions it contains."""
-    replacing(df, path).partitionBy(*parts).parquet(path)
+    """Write ``df`` partitioned by series (or finer ``parts``), replacing only the partitions it contains.
+
+    Rows of a partition are brought together first, so that it has one file, or one per ``FILE_BARS`` bars of time.
+    """
+    span = time_block("t" if "t" in df.columns else "timestamp", F.coalesce(interval_ms(), F.lit(86_400_000)) * F.lit(FILE_BARS))
+    replacing(df.repartition(*parts, span), path).partitionBy(*parts).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:

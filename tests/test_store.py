@@ -36,3 +36,11 @@ def test_a_new_store_takes_all_files_and_an_old_one_only_new_partitions(spark, t
         return sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/store").select("series", "value").collect())
     assert load([("a", 1), ("a", 2), ("b", 3)]) == [("a", 1), ("a", 2), ("b", 3)]
     assert load([("b", 4)]) == load([("b", 4)]) == [("a", 1), ("a", 2), ("b", 4)]
+
+
+def test_each_stored_series_has_one_file(spark, tmp_path):
+    features = feature_table(series_bars(make_bars(spark, [float(i % 7) for i in range(40)]), block_bars=4))
+    overwrite_series(features, f"{tmp_path}/features")
+    assert len(list(Path(f"{tmp_path}/features").rglob("*.parquet"))) == 1
+    stored = spark.read.schema(features.schema).parquet(f"{tmp_path}/features")
+    assert_frames_match(collect(stored), collect(features), key=["timestamp"])
