@@ -44,6 +44,15 @@ def test_training_equals_plain_gradient_descent(spark, tasks):
     assert all(np.allclose(got[n], want[n], atol=1e-12) for n in want)
 
 
+def test_a_training_batch_is_stored_as_one_row(spark):
+    windows, rows = made_windows(spark, {"A": 50, "B": 21})
+    train = forecast.prepare_training(windows.repartition(3), batch=8, together=100, tasks=2, precision=np.float32)
+    stored = {r["key"]: r for r in train.step(0).collect()}
+    assert len(stored) == 10 and stored["B|1|day|2"]["windows"] == 5
+    want = np.array([r[4] for r in rows if r[0] == "B" and r[3] >= 16], np.float32)
+    assert stored["B|1|day|2"]["x"] == want.tobytes()
+
+
 def test_more_windows_make_longer_chains_not_more_steps(spark):
     windows, rows = made_windows(spark, {"A": 50, "B": 21, "C": 3})
     train = forecast.prepare_training(windows.repartition(3), batch=8, together=2, tasks=2, steps=2)
