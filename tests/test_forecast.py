@@ -53,6 +53,13 @@ def test_a_training_batch_is_stored_as_one_row(spark):
     assert stored["B|1|day|2"]["x"] == want.tobytes()
 
 
+def test_windows_with_null_or_nan_are_incomplete(spark):
+    good, nan, null = [[1.0, 2.0]], [[1.0, float("nan")]], [[None, 2.0]]
+    pairs = [(good, good), (nan, good), (good, null), (null, nan), (good, nan), ([None], good), (None, good)]
+    windows = spark.createDataFrame([("A", 1, "day", i, *pair) for i, pair in enumerate(pairs)], WINDOWS)
+    assert [r["window_id"] for r in forecast.complete_windows(windows).collect()] == [0]
+
+
 def test_more_windows_make_longer_chains_not_more_steps(spark):
     windows, rows = made_windows(spark, {"A": 50, "B": 21, "C": 3})
     train = forecast.prepare_training(windows.repartition(3), batch=8, together=2, tasks=2, steps=2)
