@@ -1,8 +1,9 @@
 """Storing features: a series-partitioned Parquet store and a SQL table merged by key.
 
-The feature store replaces whole series. The merged stores are cut into series and
-periods of time: a load rewrites the periods it brings bars for, and those
-whose first bars look back on them. Partitions not in the input keep their files
+The feature store replaces whole series. The merged stores are cut into intervals and
+periods of time, not into series, so that their files grow with the bars and not with the
+number of instruments. A load rewrites the periods it brings bars for, and those
+whose first bars look back on them; series without a change are copied. Partitions not in the input keep their files
 (dynamic partition overwrite); writing the same input again rewrites the same rows, so
 reruns are idempotent.
 """
@@ -24,10 +25,11 @@ STORE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", "new_datetime", *RO
 TABLE_COLUMNS = [*SERIES_KEYS, "timestamp", "closing_price", *ROLLING_NAMES]
 
 
-#: Partitions of the merged stores; a period has as many bars as a time block.
-PERIOD_KEYS = [*SERIES_KEYS, "period"]
-#: Bars of time that a file of a store spans at most.
-FILE_BARS = 1_000_000
+#: Partitions of the merged stores; a period has as many bars of a series as a time block.
+PERIOD_KEYS = ["multiplier", "timespan", "period"]
+SERIES_PERIOD = [*SERIES_KEYS, "period"]
+#: Bars of time that a file of a store spans at most, and files that the series of a partition are dealt to.
+FILE_BARS, FILE_GROUPS = 1_000_000, 32
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
@@ -41,12 +43,12 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 
 def overwrite_series(df: DataFrame, path: str, parts: list[str] = SERIES_KEYS) -> None:
-    """Write ``df`` partitioned by series (or finer ``parts``), replacing only the partitions it contains.
+    """Write ``df`` partitioned by series (or by other ``parts``), replacing only the partitions it contains.
 
-    Rows of a partition are brought together first, so that it has one file, or one per ``FILE_BARS`` bars of time.
+    Rows of a series are brought together first, so that it has one file, or one per ``FILE_BARS`` bars of time.
     """
     span = time_block("t" if "t" in df.columns else "timestamp", F.coalesce(interval_ms(), F.lit(86_400_000)) * F.lit(FILE_BARS))
-    replacing(df.repartition(*parts, span), path).partitionBy(*parts).parquet(path)
+    replacing(df.repartition(*parts, span, F.pmod(F.hash("symbol"), F.lit(FILE_GROUPS))), path).partitionBy(*parts).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -86,22 +88,34 @@ def ensure_table(spark: SparkSession, table: str, location: str) -> None:
         LOCATION '{location}'""")
 
 
+def unchanged(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows that share a partition with a ``changed`` period of a series, but belong to no such period."""
+    return (stored.join(changed.select(*PERIOD_KEYS).distinct(), PERIOD_KEYS, "left_semi")
+            .join(changed, SERIES_PERIOD, "left_anti").select(*stored.columns))
+
+
 def merge_series_bars(spark: SparkSession, loads: DataFrame, path: str, block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
-    """Merge landed rows into the stored series bars, latest load first; returns the touched periods."""
+    """Merge landed rows into the stored series bars, latest load first; returns the touched periods of each series."""
     shared_root(spark)
     new = loads.select(*BAR_COLUMNS, bar_block(block_bars).alias("period"))
-    touched = new.select(*PERIOD_KEYS).distinct().checkpoint()
+    touched = new.select(*SERIES_PERIOD).distinct().checkpoint()
     stored = read_store(spark, path, new.schema)
-    if stored is not None:
-        new = new.unionByName(stored.join(touched, PERIOD_KEYS, "left_semi").select(*new.columns))
-    overwrite_series(series_bars(new).drop("_block").checkpoint(), path, PERIOD_KEYS)
+    if stored is None:
+        merged = series_bars(new).drop("_block")
+    else:
+        new = new.unionByName(stored.join(touched, SERIES_PERIOD, "left_semi").select(*new.columns))
+        merged = series_bars(new).drop("_block").unionByName(unchanged(stored, touched))
+    overwrite_series(merged, path, PERIOD_KEYS)
     return touched
 
 
 def refreshed_features(spark: SparkSession, loads: DataFrame, path: str, size: int = 6,
-                       block_bars: int = DEFAULT_BLOCK_BARS) -> DataFrame:
+                       block_bars: int = DEFAULT_BLOCK_BARS, stored_features: DataFrame | None = None) -> DataFrame:
     """Merge ``loads`` into the bars stored at ``path`` and return the features, with their period, that may have changed.
 
+    Given the ``stored_features``, those that share a partition with changed ones come along, so that the result can
+    replace whole partitions.
+
     A frame reaches ``size - 1`` bars back, and every stored period has a bar, so a change reaches at most as many periods
     ahead; and to compute those, as many before them are read.
     """
@@ -109,14 +123,17 @@ def refreshed_features(spark: SparkSession, loads: DataFrame, path: str, size: i
     schema = loads.select(*BAR_COLUMNS, F.lit(0).cast("long").alias("period")).schema
     stored = read_store(spark, path, schema)
     by_time = Window.partitionBy(*SERIES_KEYS).orderBy("period")
-    periods = (stored.join(touched.select(*SERIES_KEYS).distinct(), SERIES_KEYS, "left_semi").select(*PERIOD_KEYS).distinct()
-               .join(touched, PERIOD_KEYS, "left")
+    periods = (stored.join(touched.select(*SERIES_KEYS).distinct(), SERIES_KEYS, "left_semi").select(*SERIES_PERIOD).distinct()
+               .join(touched, SERIES_PERIOD, "left")
                .withColumn("_changed", F.coalesce(F.bool_or("_touched").over(by_time.rowsBetween(1 - size, 0)), F.lit(False)))
                .withColumn("_read", F.bool_or("_changed").over(by_time.rowsBetween(0, size - 1))).checkpoint())
-    bars = stored.join(periods.where("_read"), PERIOD_KEYS, "left_semi")
+    bars = stored.join(periods.where("_read"), SERIES_PERIOD, "left_semi")
     period = time_block("timestamp", F.coalesce(interval_ms(), F.lit(86_400_000)) * F.lit(block_bars))
-    return (feature_table(series_bars(bars), size).withColumn("period", period)
-            .join(periods.where("_changed"), PERIOD_KEYS, "left_semi"))
+    changed = periods.where("_changed").select(*SERIES_PERIOD)
+    features = feature_table(series_bars(bars), size).withColumn("period", period).join(changed, SERIES_PERIOD, "left_semi")
+    if stored_features is None:
+        return features
+    return features.select(*stored_features.columns).unionByName(unchanged(stored_features, changed))
 
 
 def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: str) -> None:

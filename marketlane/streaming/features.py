@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlane.operators.rolling import ROLLING_NAMES
-from marketlane.plans.store import PERIOD_KEYS, overwrite_series, refreshed_features
+from marketlane.plans.store import PERIOD_KEYS, overwrite_series, read_store, refreshed_features
 from marketlane.schemas import SERIES_KEYS
 from marketlane.streaming.feed import read_feed
 
@@ -25,7 +25,8 @@ FEATURE_SCHEMA = ("symbol string, multiplier int, timespan string, timestamp lon
 
 def apply_loads(spark: SparkSession, batch: DataFrame, store_dir: str) -> None:
     """Merge one set of landed rows into the stored series bars and refresh their features."""
-    features = refreshed_features(spark, batch, f"{store_dir}/series_bars")
+    stored = read_store(spark, f"{store_dir}/features", f"{FEATURE_SCHEMA}, period long")
+    features = refreshed_features(spark, batch, f"{store_dir}/series_bars", stored_features=stored)
     overwrite_series(features.select(*FEATURE_COLUMNS, "period"), f"{store_dir}/features", PERIOD_KEYS)
 
 

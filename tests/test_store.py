@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketlane.operators.rolling import feature_table
 from marketlane.operators.series import series_bars
 from marketlane.plans.store import PERIOD_KEYS, overwrite_series, refreshed_features, replacing
+from marketlane.streaming import features as feature_stream
 from tests.helpers import assert_frames_match, collect
 from tests.test_rolling import make_bars
 
@@ -29,6 +30,20 @@ def test_a_small_load_rewrites_only_its_periods(spark, tmp_path):
     assert_frames_match(collect(stored), collect(want), key=["timestamp"])
 
 
+def test_files_do_not_grow_with_the_number_of_series(spark, tmp_path):
+    def load(symbols, load_id, start):
+        one = make_bars(spark, [float(i * load_id % 7) for i in range(8)], load_id=load_id, t0=start * DAY)
+        return one.withColumn("symbol", F.explode(F.array(*[F.lit(f"S{i}") for i in symbols])))
+    loads = [load(range(150), 1, 0), load(range(0, 200, 3), 2, 4)]
+    for rows in loads:
+        feature_stream.apply_loads(spark, rows, str(tmp_path))
+    for part in ("series_bars", "features"):
+        assert len(list((tmp_path / part).rglob("*.parquet"))) <= 32
+    stored = feature_stream.current_features(spark, str(tmp_path))
+    want = feature_table(series_bars(loads[0].unionByName(loads[1]))).select(*stored.columns)
+    assert_frames_match(collect(stored), collect(want), key=["symbol", "timestamp"])
+
+
 def test_a_new_store_takes_all_files_and_an_old_one_only_new_partitions(spark, tmp_path):
     def load(rows):
         frame = spark.createDataFrame(rows, "series string, value long")
