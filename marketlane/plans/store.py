@@ -78,13 +78,13 @@ BAR_COLUMNS = ["load_id", "row_index", *SERIES_KEYS, "v", "vw", "o", "c", "h", "
 
 
 def ensure_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the feature table if absent: Parquet, partitioned by series and period, keyed by bar time."""
+    """Create the feature table if absent: Parquet, partitioned by interval and period, keyed by series and bar time."""
     stats = ", ".join(f"{c} DOUBLE" for c in ROLLING_NAMES)
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table} (
-          timestamp BIGINT, closing_price DOUBLE, {stats},
-          symbol STRING, multiplier INT, timespan STRING, period BIGINT)
-        USING parquet PARTITIONED BY (symbol, multiplier, timespan, period)
+          symbol STRING, timestamp BIGINT, closing_price DOUBLE, {stats},
+          multiplier INT, timespan STRING, period BIGINT)
+        USING parquet PARTITIONED BY (multiplier, timespan, period)
         LOCATION '{location}'""")
 
 
@@ -142,7 +142,7 @@ def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: st
     Each key holds exactly one row, restated bars and the five after them are updated, and
     repeating a load changes nothing.
     """
-    feats = refreshed_features(spark, loads, bars_path)
+    feats = refreshed_features(spark, loads, bars_path, stored_features=spark.table(table))
     view = f"_{table.replace('.', '_')}_updates"
     feats.createOrReplaceTempView(view)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -150,9 +150,10 @@ def merge_loads(spark: SparkSession, loads: DataFrame, table: str, bars_path: st
     write = "INTO" if spark.table(table).isEmpty() else "OVERWRITE"  # an empty table has no partitions to replace
     try:
         spark.sql(f"""
-            INSERT {write} TABLE {table} PARTITION (symbol, multiplier, timespan, period)
-            SELECT timestamp, closing_price, {", ".join(ROLLING_NAMES)}, symbol, multiplier, timespan, period
-            FROM {view}""")
+            INSERT {write} TABLE {table} PARTITION (multiplier, timespan, period)
+            SELECT symbol, timestamp, closing_price, {", ".join(ROLLING_NAMES)}, multiplier, timespan, period
+            FROM (SELECT /*+ REPARTITION(multiplier, timespan, period, file) */ *
+                  FROM (SELECT *, pmod(hash(symbol), {FILE_GROUPS}) AS file FROM {view}))""")
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         spark.catalog.dropTempView(view)
